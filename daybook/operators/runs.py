@@ -69,10 +69,9 @@ def resolve_runs(run_requests: DataFrame, props: DataFrame, prefix: str = "feed"
     pick = cands.groupBy("run_id").agg(
         F.coalesce(F.max(F.when(F.col("conf_day") <= target, F.col("conf_day"))),
                    F.min("conf_day")).alias("cfg_day"))
-    tables = (d.groupBy("conf_day", "feed").agg(F.sort_array(F.collect_list("table_name")).alias("feed_tables")))
-    r = (r.join(pick, "run_id")
-         .join(F.broadcast(tables), (F.col("cfg_day") == tables.conf_day) & (r.feed == tables.feed), "left")
-         .drop(tables.conf_day).drop(tables.feed))
+    tables = (d.groupBy(F.col("conf_day").alias("cfg_day"), "feed")
+              .agg(F.sort_array(F.collect_list("table_name")).alias("feed_tables")))
+    r = r.join(pick, "run_id").join(F.broadcast(tables), ["cfg_day", "feed"], "left")
     all_t = F.coalesce(F.col("feed_tables"), F.array().cast("array<string>"))
     names = F.col("requested_names")
     chosen = F.when(F.size(names) == 0, all_t).otherwise(

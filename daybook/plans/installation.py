@@ -21,9 +21,23 @@ from daybook.sources.config import TableSpec, load_specs
 from daybook.sources.lines import landed
 from daybook.sources.readers import read_cdc, read_delimited, read_fixed_width, read_record_typed
 from daybook.sources.tables import Inputs
+from daybook.session import run_dir
 
 SEQ = "change_seq"
 
+_CONFIG_CACHE: dict = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> int:
+    """Modification time of a file or folder (0 when it cannot be read)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return int(fs.getFileStatus(p).getModificationTime())
+    except Exception:
+        return 0
+
 
 def _norm(x: str | None) -> str:
     return (x or "").strip().upper()
@@ -32,20 +46,59 @@ def _norm(x: str | None) -> str:
 class Installation:
     """Inputs below ``root`` plus the table specifications of its configuration."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "feed"):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "feed", materialize: bool = True):
         self.spark = spark
         self.inputs = Inputs(spark, root)
         self.prefix = prefix
+        self.materialize = materialize
         self._memo: dict = {}
+        self._cdc: DataFrame | None = None
+        self._batch: DataFrame | None = None
+        self._scratch: str | None = None
+
+    def persist(self, df: DataFrame, label: str) -> DataFrame:
+        """Write an intermediate result once as Parquet in a run-unique folder of the
+        shared folder and read it back.
+
+        Later plans start from a columnar scan (with pruning and pushdown) instead of
+        repeating the parsing and shuffles; the lineage is cut there, so a lost
+        executor recomputes from the written files, not from the raw lines.
+        """
+        if not self.materialize:
+            return df
+        if self._scratch is None:
+            self._scratch = run_dir(self.spark, "work")
+        path = f"{self._scratch}/{label}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def with_lines(self, cdc: DataFrame | None = None, batch: DataFrame | None = None) -> "Installation":
+        """The same configuration over other landed lines (for example one streaming
+        micro-batch, or everything a stream has seen so far)."""
+        other = Installation.__new__(Installation)
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k != "_memo"})
+        other._memo = {k: v for k, v in self._memo.items() if k[0] in ("markers", "iv", "last")}
+        other._cdc, other._batch = cdc, batch
+        other._scratch = None
+        return other
 
     # -- configuration -----------------------------------------------------------
+    def _config(self) -> tuple[dict, dict]:
+        """Table specifications and feed settings, read once per configuration file
+        version in this Python process."""
+        key = (self.inputs.root.rstrip("/"), self.prefix, _stamp(self.spark, f"{self.inputs.root}/table_props.parquet"))
+        if key not in _CONFIG_CACHE:
+            props = self.inputs.table_props
+            _CONFIG_CACHE[key] = (load_specs(props, self.prefix), feed_formats(props, self.prefix))
+        return _CONFIG_CACHE[key]
+
     @cached_property
     def specs(self) -> dict[str, list[TableSpec]]:
-        return load_specs(self.inputs.table_props, self.prefix)
+        return self._config()[0]
 
     @cached_property
     def feeds(self) -> dict[str, dict]:
-        return feed_formats(self.inputs.table_props, self.prefix)
+        return self._config()[1]
 
     def spec(self, table: str) -> TableSpec:
         return self.specs[table][-1]
@@ -93,7 +146,10 @@ class Installation:
     def lines(self, table: str) -> DataFrame:
         """Distinct landed lines of a table with path parts."""
         s = self.spec(table)
-        src = self.inputs.cdc_lines if self.kind(table) == "cdc" else self.inputs.batch_lines
+        if self.kind(table) == "cdc":
+            src = self._cdc if self._cdc is not None else self.inputs.cdc_lines
+        else:
+            src = self._batch if self._batch is not None else self.inputs.batch_lines
         return landed(src, s.feed, table)
 
     def checked(self, table: str) -> DataFrame:
@@ -101,7 +157,7 @@ class Installation:
             k, lines, specs = self.kind(table), self.lines(table), self.specs[table]
             reader = {"cdc": read_cdc, "record": read_record_typed, "fixed": read_fixed_width,
                       "delimited": read_delimited}[k]
-            return reader(lines, specs)
+            return self.persist(reader(lines, specs), f"checked_{table}")
         return self._m(("checked", table), build)
 
     def accepted(self, table: str) -> DataFrame:
@@ -167,13 +223,13 @@ class Installation:
         return self._m(("dc", table), lambda: R.distinct_changes(self.accepted(table)))
 
     def pairs(self, table: str) -> DataFrame:
-        return self._m(("pairs", table),
-                       lambda: R.before_after_pairs(self.distinct_changes(table), self.key(table)))
+        return self._m(("pairs", table), lambda: self.persist(
+            R.before_after_pairs(self.distinct_changes(table), self.key(table)), f"pairs_{table}"))
 
     def applied(self, table: str) -> DataFrame:
         """Rows applied by a day's run (labelled current), distinct by ``change_seq``."""
-        return self._m(("applied", table), lambda: R.distinct_changes(
-            self.labelled(table).where(F.col("label") == "current")))
+        return self._m(("applied", table), lambda: self.persist(R.distinct_changes(
+            self.labelled(table).where(F.col("label") == "current")), f"applied_{table}"))
 
     def rekeys(self, table: str) -> DataFrame:
         """Applied key changes: pairs whose keys differ and whose ``B`` is applied."""

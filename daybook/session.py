@@ -21,7 +21,8 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with daybook's defaults.
 
     ``checkpoint_dir`` is only applied when given; on a cluster the shared folder comes
@@ -30,6 +31,7 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName("daybook")
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})

@@ -150,10 +150,10 @@ def config_changes(props: DataFrame) -> DataFrame:
     days = props.select("conf_day").distinct()
     prev = days.withColumn("prev_day", F.lag("conf_day").over(Window.orderBy("conf_day")))
     cur = props.select("conf_day", "file_path", "prop_name", F.col("prop_value").alias("new_value"))
-    old = (props.join(F.broadcast(prev.where(F.col("prev_day").isNotNull())),
-                      props.conf_day == prev.prev_day)
-           .select(prev.conf_day.alias("conf_day"), "file_path", "prop_name",
-                   F.col("prop_value").alias("old_value")))
+    old = (props.select(F.col("conf_day").alias("prev_day"), "file_path", "prop_name",
+                        F.col("prop_value").alias("old_value"))
+           .join(F.broadcast(prev.where(F.col("prev_day").isNotNull())), "prev_day")
+           .select("conf_day", "file_path", "prop_name", "old_value"))
     cur = cur.join(F.broadcast(prev.where(F.col("prev_day").isNotNull()).select("conf_day")), "conf_day")
     j = (cur.withColumn("in_new", F.lit(True))
          .join(old.withColumn("in_old", F.lit(True)), ["conf_day", "file_path", "prop_name"], "full_outer")
