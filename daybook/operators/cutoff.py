@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LABELS = ("current", "late", "deferred", "no_marker")
+UNTIMED = "/untimed"
 
 
 def markers_from_table(eod_markers: DataFrame, feed: str | None = None) -> DataFrame:
@@ -88,6 +89,11 @@ def intervals(markers: DataFrame, last_day=None) -> DataFrame:
         F.when(F.col("has") & (F.col("day") == F.col("last_day")),
                F.struct(F.greatest(m, prev, cut).alias("lo"), F.lit(None).cast("timestamp_ntz").alias("hi"),
                         F.lit("deferred").alias("label"))),
+        # Rows without a time stay on their own day: late there, or no_marker without one.
+        F.when(F.col("day") == F.col("start_day"),
+               F.struct(F.lit(None).cast("timestamp_ntz").alias("lo"), F.lit(None).cast("timestamp_ntz").alias("hi"),
+                        F.concat(F.when(F.col("has"), F.lit("late")).otherwise(F.lit("no_marker")),
+                                 F.lit(UNTIMED)).alias("label"))),
     )
     return (pairs.select("table_name", "start_day", F.col("day").alias("label_day"),
                          F.explode(F.array_compact(pieces)).alias("p"))
@@ -97,19 +103,19 @@ def intervals(markers: DataFrame, last_day=None) -> DataFrame:
 def label_rows(rows: DataFrame, ivals: DataFrame, ts_col: str = "event_ts") -> DataFrame:
     """Add ``label, label_day, carried_in`` to rows with ``table_name, business_day``.
 
-    Rows without a time are ``late`` on their own day; rows of a day outside every
-    calendar are ``no_marker`` on their own day.
+    Rows without a time are ``late`` on their own day (``no_marker`` when that day has
+    no marker); rows of a day outside every calendar are ``no_marker`` on their own day.
     """
     iv = F.broadcast(ivals.withColumnRenamed("table_name", "_t"))
     ts = F.col(ts_col)
+    untimed = F.col("label").endswith(UNTIMED)
+    in_range = ((F.col("lo").isNull() | (ts > F.col("lo"))) & (F.col("hi").isNull() | (ts <= F.col("hi"))))
     cond = ((F.col("table_name") == F.col("_t")) & (F.col("business_day") == F.col("start_day"))
-            & ts.isNotNull()
-            & (F.col("lo").isNull() | (ts > F.col("lo"))) & (F.col("hi").isNull() | (ts <= F.col("hi"))))
+            & ((ts.isNull() & untimed) | (ts.isNotNull() & ~untimed & in_range)))
     j = rows.join(iv, cond, "left")
-    label = (F.when(ts.isNull(), F.lit("late"))
-             .otherwise(F.coalesce(F.col("label"), F.lit("no_marker"))))
-    day = F.when(ts.isNull(), F.col("business_day")).otherwise(F.coalesce(F.col("label_day"),
-                                                                          F.col("business_day")))
+    label = F.coalesce(F.regexp_replace(F.col("label"), UNTIMED + "$", ""),
+                       F.when(ts.isNull(), F.lit("late")).otherwise(F.lit("no_marker")))
+    day = F.coalesce(F.col("label_day"), F.col("business_day"))
     out = j.select("*", label.alias("_label"), day.alias("_label_day"))
     return (out.drop("_t", "start_day", "lo", "hi", "label", "label_day")
             .withColumnsRenamed({"_label": "label", "_label_day": "label_day"})

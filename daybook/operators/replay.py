@@ -46,11 +46,11 @@ def before_after_pairs(changes: DataFrame, key: str) -> DataFrame:
     key_changed``.
     """
     width = seq_width(changes, "change_seq")
-    d = changes.select("table_name", "change_seq", "op", F.col(key).alias("_key"), "change_ts")
+    d = changes.select("table_name", "change_seq", "_op", F.col(key).alias("_key"), "change_ts")
     s = with_successor(d, ["table_name"], ["change_seq"],
-                       [F.floor(F.col("change_seq") / F.lit(width))], ["op", "_key"])
-    paired = F.col("next_op") == "A"
-    return (s.where(F.col("op") == "B")
+                       [F.floor(F.col("change_seq") / F.lit(width))], ["_op", "_key"])
+    paired = F.col("next__op") == "A"
+    return (s.where(F.col("_op") == "B")
             .select("table_name", F.col("change_seq").alias("before_seq"),
                     F.when(paired, F.col("next_change_seq")).alias("after_seq"),
                     F.col("_key").alias("before_key"),
@@ -65,20 +65,20 @@ def events(applied: DataFrame, key: str, values: list[str], rekeys: DataFrame |
     ``applied`` holds rows labelled current with ``label_day``; ``rekeys`` holds applied
     key changes (``before_seq, before_key, label_day, change_ts``) that remove the old key.
     """
-    ev = applied.where(F.col("op").isin("I", "A", "D")).select(
-        F.col(key).alias("key"), "label_day", "change_ts", "change_seq", "op", *values)
+    ev = applied.where(F.col("_op").isin("I", "A", "D")).select(
+        F.col(key).alias("key"), "label_day", "change_ts", "change_seq", "_op", *values)
     if rekeys is not None:
         rk = rekeys.select(F.col("before_key").alias("key"), "label_day", "change_ts",
-                           F.col("before_seq").alias("change_seq"), F.lit("R").alias("op"),
+                           F.col("before_seq").alias("change_seq"), F.lit("R").alias("_op"),
                            *[F.lit(None).alias(v) for v in values])
         ev = ev.unionByName(rk, allowMissingColumns=False)
     return ev
 
 
 def _day_states(ev: DataFrame, values: list[str], order: list[str]) -> DataFrame:
-    last = F.max(F.struct(*order, "op", *values))
+    last = F.max(F.struct(*order, "_op", *values))
     return (ev.groupBy("key", "label_day").agg(last.alias("s"))
-            .select("key", "label_day", F.col("s.op").alias("op"), F.col("s.change_ts").alias("valid_from"),
+            .select("key", "label_day", F.col("s._op").alias("_op"), F.col("s.change_ts").alias("valid_from"),
                     F.col("s.change_seq").alias("version_seq"), *[F.col(f"s.{v}").alias(v) for v in values]))
 
 
@@ -92,7 +92,7 @@ def daily_images(ev: DataFrame, values: list[str], days: DataFrame, last_day) ->
     w = Window.partitionBy("key").orderBy("label_day")
     st = st.withColumn("until", F.coalesce(F.date_sub(F.lead("label_day").over(w), 1),
                                            F.lit(last_day).cast("date")))
-    opened = st.where(F.col("op").isin("I", "A") & (F.col("until") >= F.col("label_day")))
+    opened = st.where(F.col("_op").isin("I", "A") & (F.col("until") >= F.col("label_day")))
     img = opened.select(F.explode(F.sequence("label_day", "until")).alias("ods"), "key", *values,
                         "valid_from", "version_seq")
     return img.join(F.broadcast(days.select(F.col("business_day").alias("ods"))), "ods")
@@ -106,7 +106,7 @@ def day_transitions(ev: DataFrame, values: list[str]) -> DataFrame:
     """
     st = _day_states(ev, values, ["change_ts", "change_seq"])
     w = Window.partitionBy("key").orderBy("label_day")
-    cols = ["op", "valid_from", "version_seq", *values]
+    cols = ["_op", "valid_from", "version_seq", *values]
     return st.select("key", "label_day",
                      *[F.lag(c).over(w).alias(f"before_{c}") for c in cols],
                      F.lag("label_day").over(w).alias("before_day"),
@@ -120,10 +120,10 @@ def closed_versions(ev: DataFrame, values: list[str]) -> DataFrame:
     version_seq``.
     """
     buckets = [F.col("label_day"), F.date_trunc("minute", F.col("change_ts"))]
-    s = with_successor(ev, ["key"], ORDER, buckets, ["op"])
-    reason = (F.when(F.col("next_op").isin("I", "A"), "updated").when(F.col("next_op") == "D", "deleted")
-              .when(F.col("next_op") == "R", "rekeyed"))
-    return (s.where(F.col("op").isin("I", "A") & F.col("next_op").isNotNull())
+    s = with_successor(ev, ["key"], ORDER, buckets, ["_op"])
+    reason = (F.when(F.col("next__op").isin("I", "A"), "updated").when(F.col("next__op") == "D", "deleted")
+              .when(F.col("next__op") == "R", "rekeyed"))
+    return (s.where(F.col("_op").isin("I", "A") & F.col("next__op").isNotNull())
             .select(F.col("next_label_day").alias("nds"), "key", *values,
                     F.col("change_ts").alias("valid_from"), F.col("next_change_ts").alias("valid_to"),
                     reason.alias("close_reason"), F.col("next_change_seq").alias("change_seq"),
@@ -134,9 +134,9 @@ def image_at(ev: DataFrame, values: list[str], day) -> DataFrame:
     """Image after applying every event with ``label_day <= day`` in one pass, in
     ``(change_ts, change_seq)`` order."""
     e = ev.where(F.col("label_day") <= F.lit(day).cast("date"))
-    last = F.max(F.struct("change_ts", "change_seq", "op", *values))
+    last = F.max(F.struct("change_ts", "change_seq", "_op", *values))
     s = e.groupBy("key").agg(last.alias("s"))
-    return (s.where(F.col("s.op").isin("I", "A"))
+    return (s.where(F.col("s._op").isin("I", "A"))
             .select("key", *[F.col(f"s.{v}").alias(v) for v in values],
                     F.col("s.change_ts").alias("valid_from")))
 

@@ -26,7 +26,7 @@ def approx_changed_keys_per_day(spark: SparkSession, root: str, rsd: float = 0.0
     inst = Installation(spark, root)
     parts = []
     for t in _logs(inst):
-        a = inst.labelled(t).where((F.col("label") == "current") & (F.col("op") != "B"))
+        a = inst.labelled(t).where((F.col("label") == "current") & (F.col("_op") != "B"))
         parts.append(a.groupBy(F.lit(t).alias("table_name"), F.col("label_day").alias("business_day"))
                      .agg(F.approx_count_distinct(inst.key(t), rsd).cast("bigint").alias("keys_estimate")))
     return reduce(DataFrame.unionByName, parts)

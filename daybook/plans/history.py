@@ -44,10 +44,10 @@ def cutoff_labels_global(spark: SparkSession, root: str) -> DataFrame:
 def latest_change_per_key(spark: SparkSession, root: str) -> DataFrame:
     """Last accepted non-before change of each account key in each day's files."""
     inst = Installation(spark, root)
-    vals = ["op"] + [v for v in inst.value_columns("account")]
-    d = inst.distinct_changes("account").where(F.col("op") != "B")
+    vals = ["_op"] + [v for v in inst.value_columns("account")]
+    d = inst.distinct_changes("account").where(F.col("_op") != "B")
     out = R.latest_per_key(d, ["business_day", "acct_id"], [v for v in vals if v != "acct_id"])
-    return out.select("business_day", SEQ, "op", "change_ts", "acct_id",
+    return out.select("business_day", SEQ, F.col("_op").alias("op"), "change_ts", "acct_id",
                       *[v for v in inst.value_columns("account") if v != "acct_id"])
 
 
@@ -189,8 +189,8 @@ def transitions(inst: Installation, table: str) -> DataFrame:
     t = R.day_transitions(inst.events(table), vals)
     days = inst.partition_days(table).select(F.col("business_day").alias("label_day"))
     t = t.join(F.broadcast(days), "label_day")
-    was = F.coalesce(F.col("before_op").isin("I", "A"), F.lit(False))
-    now = F.coalesce(F.col("after_op").isin("I", "A"), F.lit(False))
+    was = F.coalesce(F.col("before__op").isin("I", "A"), F.lit(False))
+    now = F.coalesce(F.col("after__op").isin("I", "A"), F.lit(False))
     return t.withColumn("was_open", was).withColumn("is_open", now)
 
 
@@ -239,7 +239,7 @@ def top_changed_keys(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     applied before the shuffle, so each day's ranking sees at most ``k`` rows per task.
     """
     inst = Installation(spark, root)
-    a = inst.applied("account").where(F.col("op") != "B")
+    a = inst.applied("account").where(F.col("_op") != "B")
     c = a.groupBy(F.col("label_day").alias("business_day"), "acct_id").agg(F.count("*").alias("changes"))
     w = Window.partitionBy("business_day").orderBy(F.desc("changes"), "acct_id")
     return (c.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

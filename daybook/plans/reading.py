@@ -23,7 +23,7 @@ def change_log(inst: Installation, table: str) -> DataFrame:
     """Accepted change rows of a keyed log with the unified operation code."""
     s = inst.spec(table)
     rest = [c for c in inst.columns(table) if c not in (SEQ, s.op_column, s.ts_col)]
-    return inst.accepted(table).select("business_day", "file_path", "line_no", SEQ, "op", s.ts_col, *rest)
+    return inst.accepted(table).select("business_day", "file_path", "line_no", SEQ, F.col("_op").alias("op"), s.ts_col, *rest)
 
 
 def account_change_log(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +125,7 @@ def _keyed_logs(inst: Installation) -> list[str]:
 def operation_classification(spark: SparkSession, root: str) -> DataFrame:
     """Accepted change rows and distinct changes per table, day and unified operation."""
     inst = Installation(spark, root)
-    parts = [inst.accepted(t).select("table_name", "business_day", "op", SEQ) for t in _keyed_logs(inst)]
+    parts = [inst.accepted(t).select("table_name", "business_day", F.col("_op").alias("op"), SEQ) for t in _keyed_logs(inst)]
     rows = reduce(DataFrame.unionByName, parts)
     return rows.groupBy("table_name", "business_day", "op").agg(
         F.count("*").alias("rows"), F.count_distinct(SEQ).alias("changes"))
@@ -138,7 +138,7 @@ def delete_flag_resolution(spark: SparkSession, root: str) -> DataFrame:
     for t in _keyed_logs(inst):
         s = inst.spec(t)
         src = "code" if s.delete_field == s.op_column else "flag"
-        parts.append(inst.accepted(t).where(F.col("op") == "D").select(
+        parts.append(inst.accepted(t).where(F.col("_op") == "D").select(
             "table_name", "file_path", "line_no", F.col(inst.key(t)).cast("bigint").alias("key_value"),
             F.col(s.op_column).alias("raw_code"), F.lit(src).alias("source")))
     return reduce(DataFrame.unionByName, parts)

@@ -81,11 +81,11 @@ def _finish(df: DataFrame, spec: TableSpec, ok: Column, count_reason: str,
     out = df.select(
         F.lit(spec.table_name).alias("table_name"), "business_day", "file_path", "line_no", "landed_at",
         F.col("line").alias("raw_line"), reasons.alias("reasons"),
-        F.when(ok, op).alias("op"), *typed)
+        F.when(ok, op).alias("_op"), *typed)
     return out.select(
         "table_name", "business_day", "file_path", "line_no", "landed_at", "raw_line", "reasons",
         (F.size("reasons") == 0).alias("accepted"),
-        F.when(F.size("reasons") == 0, F.col("op")).alias("op"),
+        F.when(F.size("reasons") == 0, F.col("_op")).alias("_op"),
         ts.alias("event_ts"), *spec.names)
 
 
@@ -150,7 +150,7 @@ def read_record_typed(landed_df: DataFrame, specs: list[TableSpec]) -> DataFrame
     bad = others.select(
         F.lit(table).alias("table_name"), "business_day", "file_path", "line_no", "landed_at",
         F.col("line").alias("raw_line"), F.array(F.lit("record_type")).alias("reasons"),
-        F.lit(False).alias("accepted"), F.lit(None).cast("string").alias("op"),
+        F.lit(False).alias("accepted"), F.lit(None).cast("string").alias("_op"),
         F.lit(None).cast("timestamp_ntz").alias("event_ts"))
     return checked.unionByName(bad, allowMissingColumns=True)
 
