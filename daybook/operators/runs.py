@@ -19,8 +19,9 @@ RUN_TYPES = ("FULLDUMP", "INCREMENTAL")
 def feed_formats(props: DataFrame, prefix: str = "feed") -> dict[str, dict]:
     """Latest settings per feed (one small row per feed) as plain values."""
     f = feed_settings(props, prefix)
-    w = Window.partitionBy("feed").orderBy(F.col("conf_day").desc())
-    rows = f.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r").collect()
+    cols = [c for c in f.columns if c not in ("feed", "conf_day")]
+    latest = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("conf_day"))).alias(c) for c in cols]
+    rows = f.groupBy("feed").agg(*latest).collect()
     return {r["feed"]: r.asDict() for r in rows}
 
 

@@ -24,7 +24,7 @@ def table_dictionary(spark: SparkSession, root: str, conf_day=None) -> DataFrame
         d = d.join(F.broadcast(last), "conf_day")
     else:
         d = d.where(F.col("conf_day") == F.lit(conf_day).cast("date"))
-    return d.drop("conf_day")
+    return d.drop("conf_day", "keycols_raw")
 
 
 def column_catalog(spark: SparkSession, root: str) -> DataFrame:

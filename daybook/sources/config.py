@@ -45,7 +45,7 @@ def resolved_props(props: DataFrame) -> DataFrame:
     """One value per day, directory and property: the last file by path wins."""
     d = props.withColumn("conf_dir", F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1))
     return (d.groupBy("conf_day", "conf_dir", "prop_name")
-            .agg(F.max_by(F.struct("file_path", "prop_value"), F.col("file_path")).alias("w"))
+            .agg(F.max(F.struct("file_path", "prop_value")).alias("w"))
             .select("conf_day", "conf_dir", "prop_name", F.col("w.file_path").alias("file_path"),
                     F.col("w.prop_value").alias("prop_value")))
 
@@ -88,7 +88,7 @@ def table_dictionary_by_day(props: DataFrame, prefix: str = "feed") -> DataFrame
     d = defs.join(settings, ["conf_day", "table_name"], "left")
     return d.select(
         "conf_day", "table_name", "feed", "col_schema",
-        S.key_list(F.col("keycols")).alias("key_cols"),
+        S.key_list(F.col("keycols")).alias("key_cols"), F.col("keycols").alias("keycols_raw"),
         F.col("sourcetype").alias("source_type"),
         F.col("runtype").alias("run_type"),
         F.col("operationaltypecol").alias("op_column"),
@@ -108,7 +108,7 @@ def table_dictionary(props: DataFrame, conf_day, prefix: str = "feed") -> DataFr
     """One row per table defined on ``conf_day``, with its settings, key list and delete
     position (S6)."""
     return (table_dictionary_by_day(props, prefix)
-            .where(F.col("conf_day") == F.lit(conf_day).cast("date")).drop("conf_day"))
+            .where(F.col("conf_day") == F.lit(conf_day).cast("date")).drop("conf_day", "keycols_raw"))
 
 
 def column_catalog(props: DataFrame, prefix: str = "feed") -> DataFrame:
@@ -136,6 +136,10 @@ def schema_versions(props: DataFrame, prefix: str = "feed") -> DataFrame:
     lists = (cat.groupBy("table_name", "conf_day")
              .agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "data_type", "width",
                                                         "nullable", "comment"))).alias("cols")))
+    tables = table_dictionary_by_day(props, prefix).select("table_name", "conf_day")
+    empty = F.array().cast(lists.schema["cols"].dataType)
+    lists = (tables.join(lists, ["table_name", "conf_day"], "left")
+             .withColumn("cols", F.coalesce(F.col("cols"), empty)))
     w = Window.partitionBy("table_name").orderBy("conf_day")
     changed = F.when(F.lag("cols").over(w).isNull(), 1) \
         .when(~F.lag("cols").over(w).eqNullSafe(F.col("cols")), 1).otherwise(0)
@@ -224,6 +228,34 @@ def _spec_rows(props: DataFrame, prefix: str) -> list:
             .orderBy("table_name", "conf_day").collect())
 
 
+# Settings a reader needs; a day where one is missing borrows it from the nearest
+# configuration day of the same table (earlier first), so a configuration glitch does
+# not reject every line of the day.
+READ_SETTINGS = ("col_schema", "cols", "keycols_raw", "op_column", "insert_value", "before_value", "after_value",
+                 "delete_field", "delete_value", "datecolformat", "timestampcolformat", "timestampcol",
+                 "eod_marker_strategy", "sourcing_type")
+
+
+def _filled(rows: list) -> list[dict]:
+    by_table: dict[str, list[dict]] = {}
+    for r in rows:
+        by_table.setdefault(r["table_name"], []).append(r.asDict(recursive=False))
+    out = []
+    for table, lst in by_table.items():
+        for i, r in enumerate(lst):
+            for k in READ_SETTINGS:
+                if r.get(k) is None or (k == "cols" and not r.get(k)):
+                    near = [lst[j] for j in list(range(i - 1, -1, -1)) + list(range(i + 1, len(lst)))]
+                    for o in near:
+                        if o.get(k) is not None and not (k == "cols" and not o.get(k)):
+                            r[k] = o[k]
+                            break
+            if r.get("keycols_raw") is not None:
+                r["key_cols"] = [x.strip() for x in r["keycols_raw"].split(",") if x.strip()]
+            out.append(r)
+    return out
+
+
 def load_specs(props: DataFrame, prefix: str = "feed") -> dict[str, list[TableSpec]]:
     """Table specifications per table, one per run of days with identical settings.
 
@@ -231,7 +263,7 @@ def load_specs(props: DataFrame, prefix: str = "feed") -> dict[str, list[TableSp
     small result is collected once and turned into typed column expressions.
     """
     out: dict[str, list[TableSpec]] = {}
-    for r in _spec_rows(props, prefix):
+    for r in _filled(_spec_rows(props, prefix)):
         columns = tuple(
             ColumnSpec(c["column_name"], DeclaredType.parse(c["data_type"]), bool(c["nullable"]),
                        int(c["width"]) if c["width"] and c["width"].isdigit() else None,
