@@ -161,7 +161,7 @@ def duplicate_change_records(spark: SparkSession, root: str) -> DataFrame:
 
 def _all_lines(inst: Installation) -> DataFrame:
     a = inst.inputs.cdc_lines.unionByName(inst.inputs.batch_lines)
-    return a.dropDuplicates(["file_path", "line_no"])
+    return a.select("file_path", "line_no", "landed_at", "line").distinct()
 
 
 def duplicate_file_deliveries(spark: SparkSession, root: str) -> DataFrame:

@@ -61,7 +61,9 @@ def landed(lines: DataFrame, feed: str | None = None, table: str | None = None)
         df = df.where(F.col("file_path").startswith(f"in/{feed}/{table}/"))
     elif feed:
         df = df.where(F.col("file_path").startswith(f"in/{feed}/"))
-    df = df.dropDuplicates(["file_path", "line_no"])
+    # Rows equal in (file_path, line_no) are whole copies, so a plain distinct removes
+    # them with a hash aggregation on the four columns.
+    df = df.select("file_path", "line_no", "landed_at", "line").distinct()
     return df.select(
         "file_path", "line_no", "landed_at", "line",
         path_feed(F.col("file_path")).alias("feed"),
