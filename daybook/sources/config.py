@@ -220,11 +220,12 @@ class TableSpec:
 def _spec_rows(props: DataFrame, prefix: str) -> list:
     d = table_dictionary_by_day(props, prefix)
     f = feed_settings(props, prefix)
-    cat = column_catalog(props, prefix)
-    cols = (cat.groupBy("conf_day", "table_name")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "data_type", "width",
-                                                       "nullable", "is_key", "comment"))).alias("cols")))
-    return (d.join(f, ["conf_day", "feed"], "left").join(cols, ["conf_day", "table_name"], "left")
+    parsed = F.transform(S.column_items(F.col("col_schema")), lambda item: S.column_struct(item))
+    cols = F.transform(parsed, lambda c: F.struct(
+        c["column_name"].alias("column_name"), c["data_type"].alias("data_type"), c["width"].alias("width"),
+        c["nullable"].alias("nullable"), F.array_contains("key_cols", c["column_name"]).alias("is_key"),
+        c["comment"].alias("comment")))
+    return (d.withColumn("cols", cols).join(f, ["conf_day", "feed"], "left")
             .orderBy("table_name", "conf_day").collect())
 
 
