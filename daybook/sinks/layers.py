@@ -132,6 +132,31 @@ def publish_staged(spark: SparkSession, df: DataFrame, target_root: str, part_co
     return ok, n
 
 
+def publish_dir(spark: SparkSession, staged: str | None, target_root: str, part_col: str, day,
+                scratch: str) -> None:
+    """Move a staged partition folder into place as ``<target_root>/<part_col>=<day>``.
+
+    The replaced partition is first moved into ``scratch`` (a folder of this run) and
+    removed from there, so readers see either the old or the new folder. ``staged`` may
+    be None for a day without rows; the partition then becomes empty.
+    """
+    fs, _ = _fs(spark, target_root)
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    final = Path(partition_path(target_root, part_col, day))
+    fs.mkdirs(final.getParent())
+    trash = Path(f"{scratch.rstrip('/')}/{uuid.uuid4().hex}")
+    fs.mkdirs(trash.getParent())
+    if fs.exists(final):
+        fs.rename(final, trash)
+    if staged is not None and fs.exists(Path(staged)):
+        fs.rename(Path(staged), final)
+    else:
+        fs.mkdirs(final)
+    if fs.exists(trash):
+        fs.delete(trash, True)
+
+
 def mark_done(spark: SparkSession, path: str) -> None:
     """Create an empty progress marker file."""
     fs, p = _fs(spark, path)

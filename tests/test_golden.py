@@ -83,4 +83,4 @@ def test_staged_publish_and_resume(inst, spark, tmp_path):
     assert not ok and n == 3
     from daybook.sinks import layers as L
     assert L.partition_values(spark, f"{base}/bank_open/account", "ods") == ["2024-01-01"]
-    assert not [p for p in (tmp_path / "layers" / "_staging" / "_runs").glob("*")]
+    assert not [p for p in (tmp_path / "layers" / "_staging" / "_replaced").glob("*")]

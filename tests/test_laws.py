@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.plans import daily, estimates, history, layers, reading, recon, transactions
 from daybook.plans.installation import Installation
+from daybook.sinks import layers as L
 
 
 @pytest.fixture(scope="module")
@@ -159,8 +160,17 @@ def test_reconciliation_statuses(spark, root):
     assert {"MATCH", "MISMATCH"} <= s
 
 
-def test_daily_run_report_covers_every_normal_run(spark, root):
-    rep = daily.daily_ingest_run(spark, root).toPandas()
+def test_daily_run_writes_layers_and_reports_every_normal_run(spark, root, scratch):
+    inst = Installation(spark, root)
+    rep = daily.ingest_runs(inst, scratch).toPandas()
+    img = history.account_open_image(spark, root)
+    published = spark.read.parquet(f"{scratch}/corebank_open/account")
+    assert sorted(published.select(*img.columns).collect()) == sorted(img.collect())
+    party_days = L.partition_values(spark, f"{scratch}/corebank_open/party", "ods")
+    assert "2024-03-06" not in party_days and "2024-03-07" in party_days
+    assert spark.read.parquet(f"{scratch}/corebank_ops/rejects").count() == \
+        reading.reject_quarantine(spark, root).where("table_name in ('account', 'party')").count()
+    assert spark.read.parquet(f"{scratch}/corebank_ops/ops_events").count() > 0
     runs = Installation(spark, root).runs.toPandas()
     normal = runs[(~runs["is_rerun"]) & (runs["status"] == "ok")]
     assert set(rep["run_id"]) == set(normal["run_id"])
