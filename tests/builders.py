@@ -61,8 +61,8 @@ ACCOUNT_SCHEMA = ("change_seq BIGINT NOT NULL^op CHAR(1) NOT NULL^change_ts TIME
                   "id INT NOT NULL^name VARCHAR(8)^balance DECIMAL(9,2)")
 
 
-def golden(spark: SparkSession, folder: str) -> str:
-    """The golden two-day account run (made-up rows)."""
+def golden(spark: SparkSession, folder: str, extra_lines: list[tuple] | None = None) -> str:
+    """The golden two-day account run (made-up rows), plus optional extra landed lines."""
     props = []
     for day in ("2024-01-01", "2024-01-02"):
         props += feed_props(day, "bank")
@@ -88,6 +88,7 @@ def golden(spark: SparkSession, folder: str) -> str:
     for day, rows, landed in (("2024-01-01", day1, "2024-01-01 23:30:00"), ("2024-01-02", day2, "2024-01-02 23:30:00")):
         path = f"in/bank/account/{day}/ACCT_{day.replace('-', '')}_000{1 if day.endswith('1') else 2}.cdc"
         lines += [(path, i + 1, ts(landed), r) for i, r in enumerate(rows)]
+    lines += extra_lines or []
     controls = [(d("2024-01-01"), "ACCT", 1, 4), (d("2024-01-02"), "ACCT", 2, 8)]
     return write_installation(spark, folder, table_props=props, eod_markers=markers, cdc_lines=lines,
                               control_totals=controls)

@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.plans import daily, history, recon
+from daybook.plans import daily, history, reading, recon
 from daybook.plans.installation import Installation
-from tests.builders import golden
+from tests.builders import golden, ts
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +84,14 @@ def test_staged_publish_and_resume(inst, spark, tmp_path):
     from daybook.sinks import layers as L
     assert L.partition_values(spark, f"{base}/bank_open/account", "ods") == ["2024-01-01"]
     assert not [p for p in (tmp_path / "layers" / "_staging" / "_replaced").glob("*")]
+
+
+def test_schema_drift_flags_a_file_in_an_old_layout(spark, tmp_path):
+    # Made-up resent file whose sender still drops the last column.
+    old = "in/bank/account/2024-01-02/ACCT_20240102_0003.cdc"
+    extra = [(old, i + 1, ts("2024-01-02 23:40:00"), f"{20 + i}|I|2024-01-02 08:00:00|{30 + i}|old") for i in range(3)]
+    extra.append((old, 4, ts("2024-01-02 23:40:00"), "23|I|2024-01-02 08:00:00|33|new|1.00"))
+    folder = golden(spark, str(tmp_path / "drift"), extra_lines=extra)
+    rows = reading.schema_drift_files(spark, folder).collect()
+    assert [(r["file_path"], r["expected"], r["common_count"], r["bad_lines"], r["lines"]) for r in rows] == \
+        [(old, 6, 5, 3, 4)]
