@@ -1,4 +1,4 @@
-"""Business day and business time rules (F1, F2).
+"""Business day and business time rules.
 
 * The business day of a submit time is the text parsed with the feed's pattern and
   printed as ``yyyy-MM-dd``. There is no weekend or holiday logic. Input that does not
@@ -35,12 +35,12 @@ def business_day_text(text: Column, fmt: str, strict: bool = False) -> Column:
 
 
 def assign_business_day(df, col: str, fmt: str, strict: bool = False, alias: str = "business_day"):
-    """Add the business day text of column ``col`` (F1)."""
+    """Add the business day text of column ``col``."""
     return df.withColumn(alias, business_day_text(F.col(col), fmt, strict))
 
 
 def business_time(text: Column, strict: bool = False) -> Column:
-    """Timestamp of a business day text: full timestamp, or a date at midnight (F2)."""
+    """Timestamp of a business day text: full timestamp, or a date at midnight."""
     full, _ = parse_timestamp(text, "yyyy-MM-dd HH:mm:ss")
     day, _ = parse_date(text, "yyyy-MM-dd")
     out = F.coalesce(full, day.cast("timestamp_ntz"))
@@ -51,5 +51,5 @@ def business_time(text: Column, strict: bool = False) -> Column:
 
 
 def normalize_business_time(df, col: str, strict: bool = False, alias: str = "business_time"):
-    """Add the business time of column ``col`` (F2)."""
+    """Add the business time of column ``col``."""
     return df.withColumn(alias, business_time(F.col(col), strict))

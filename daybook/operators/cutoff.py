@@ -1,4 +1,4 @@
-"""End-of-day cut-offs (P7 global, J1 per table).
+"""End-of-day cut-offs, feed-wide or per table.
 
 A business day ``d`` covers ``previous_cutoff(d) < ts <= cutoff(d)``. A row first meets
 the marker of its file's business day: it is ``current`` inside the window, ``late`` at

@@ -1,4 +1,4 @@
-"""Replaying keyed change logs into daily open images and closed versions (J2, J4, W1, W2).
+"""Replaying keyed change logs into daily open images and closed versions.
 
 Applied rows of a day (labelled ``current``) are applied to the previous day's image in
 ``(change_ts, change_seq)`` order: ``I`` and ``A`` set the key's values, ``D`` removes
@@ -40,7 +40,7 @@ def distinct_changes(rows: DataFrame, table_col: str = "table_name") -> DataFram
 
 def before_after_pairs(changes: DataFrame, key: str) -> DataFrame:
     """Pair every ``B`` with the next row of its table by ``change_seq`` when that row is
-    an ``A`` (J4). ``changes`` are distinct by ``(table_name, change_seq)``.
+    an ``A``. ``changes`` are distinct by ``(table_name, change_seq)``.
 
     Returns ``table_name, before_seq, after_seq, before_key, after_key, change_ts,
     key_changed``.
@@ -83,7 +83,7 @@ def _day_states(ev: DataFrame, values: list[str], order: list[str]) -> DataFrame
 
 
 def daily_images(ev: DataFrame, values: list[str], days: DataFrame, last_day) -> DataFrame:
-    """Open image at the end of every partition day (J2).
+    """Open image at the end of every partition day.
 
     ``days`` lists the days that get a partition (``ods``); it is bounded by the
     calendar and broadcast. Returns ``ods, key, values, valid_from, version_seq``.
@@ -114,7 +114,7 @@ def day_transitions(ev: DataFrame, values: list[str]) -> DataFrame:
 
 
 def closed_versions(ev: DataFrame, values: list[str]) -> DataFrame:
-    """Every version ended by a later applied event of its key (W2).
+    """Every version ended by a later applied event of its key.
 
     Returns ``nds, key, values, valid_from, valid_to, close_reason, change_seq,
     version_seq``.
@@ -142,7 +142,7 @@ def image_at(ev: DataFrame, values: list[str], day) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, group: list[str], values: list[str]) -> DataFrame:
-    """The row with the greatest ``(change_ts, change_seq)`` per group (W1), as a partial
+    """The row with the greatest ``(change_ts, change_seq)`` per group, as a partial
     aggregation rather than a sort of every group."""
     last = F.max(F.struct("change_ts", "change_seq", *values))
     return rows.groupBy(*group).agg(last.alias("s")).select(

@@ -1,4 +1,4 @@
-"""Run requests: business day (F1), business time (F2), run type and table selection (J6).
+"""Run requests: business day, business time, run type and table selection.
 
 A request names a feed, a submit time in the feed's ``timestampcolformat``, a run type
 and an optional comma list of tables to rerun. Requests and configuration are small
@@ -26,7 +26,7 @@ def feed_formats(props: DataFrame, prefix: str = "feed") -> dict[str, dict]:
 
 
 def submit_day(feed: Column, submit_time: Column, formats: dict[str, dict]) -> Column:
-    """Business day text of a submit time, parsed with its feed's pattern (F1)."""
+    """Business day text of a submit time, parsed with its feed's pattern."""
     out = None
     for name, conf in formats.items():
         fmt = conf.get("timestampcolformat") or "yyyy-MM-dd HH:mm:ss"

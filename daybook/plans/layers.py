@@ -1,4 +1,4 @@
-"""Jobs that write layers and read them back (K1-K6, S5).
+"""Jobs that write layers and read them back.
 
 Every job writes below a fresh run folder inside the session's shared folder
 (``spark.checkpoint.dir``) and returns what the written layer holds.
@@ -30,7 +30,7 @@ def schema_names(inst: Installation, table: str) -> dict[str, str]:
 
 def write_verified(inst: Installation, table: str, base: str) -> str:
     """Write a table's accepted, typed rows into its verified layer, one ``vds`` partition
-    per business day (K1). Each schema version's days are written with that version's
+    per business day. Each schema version's days are written with that version's
     columns, plus the feed's verified-layer audit columns."""
     root = L.layer_path(base, schema_names(inst, table)["verified"], table)
     audit = inst.feeds.get(inst.spec(table).feed, {}).get("vtypes_auditcolschema")
@@ -86,7 +86,7 @@ def closed_layer_rows(inst: Installation, table: str) -> DataFrame | None:
 
 
 def write_open(inst: Installation, table: str, base: str) -> str:
-    """Write a table's open layer, one ``ods`` partition per day (K2)."""
+    """Write a table's open layer, one ``ods`` partition per day."""
     rows, part = open_layer_rows(inst, table)
     path = L.layer_path(base, schema_names(inst, table)["open"], table)
     L.write_days(rows, path, part)
@@ -94,7 +94,7 @@ def write_open(inst: Installation, table: str, base: str) -> str:
 
 
 def write_non_open(inst: Installation, table: str, base: str) -> str | None:
-    """Write a table's closed versions, one ``nds`` partition per day (K3)."""
+    """Write a table's closed versions, one ``nds`` partition per day."""
     rows = closed_layer_rows(inst, table)
     if rows is None:
         return None

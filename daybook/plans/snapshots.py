@@ -1,4 +1,4 @@
-"""Full-dump tables (J3, A4): each day's complete dump becomes the image.
+"""Full-dump tables: each day's complete dump becomes the image.
 
 A dump in which a key occurs twice is refused and the previous image stays. Each day's
 accepted dump is compared with the previous day's image, keys are labelled inserted,

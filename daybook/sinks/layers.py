@@ -1,4 +1,4 @@
-"""Date-partitioned layers on a shared file system (K1-K6).
+"""Date-partitioned layers on a shared file system.
 
 Layer paths follow ``<base>/<schema>/<table>/<partition column>=<day>/``. A day is
 written by overwriting its partition directory, so writing a day again, also with no
@@ -107,7 +107,7 @@ def read_as_of(spark: SparkSession, root: str, part_col: str, day, fmt: str = "p
 
 def publish_staged(spark: SparkSession, df: DataFrame, target_root: str, part_col: str, day,
                    staging_root: str, check=None, fmt: str = "parquet") -> tuple[bool, int]:
-    """Stage one partition in a run-unique folder and publish it if ``check`` passes (K4).
+    """Stage one partition in a run-unique folder and publish it if ``check`` passes.
 
     Rows are counted while they are written (an observed metric). ``check`` receives
     the staged row count and returns a bool; without one the partition is published.
@@ -166,7 +166,7 @@ def mark_done(spark: SparkSession, path: str) -> None:
 def register_table(spark: SparkSession, database: str, table: str, root: str, part_col: str,
                    schema, comments: dict[str, str] | None = None, fmt: str = "parquet",
                    db_location: str | None = None) -> str:
-    """Register a layer as a partitioned external SQL table with column comments (K5),
+    """Register a layer as a partitioned external SQL table with column comments,
     then discover every written partition."""
     comments = comments or {}
     loc = f" LOCATION '{db_location}'" if db_location else ""
@@ -186,7 +186,7 @@ def register_table(spark: SparkSession, database: str, table: str, root: str, pa
 
 
 def write_avro(df: DataFrame, path: str, part_col: str | None = None) -> None:
-    """Store a layer as Avro files (K6)."""
+    """Store a layer as Avro files."""
     w = df.write.mode("overwrite").format(AVRO)
     if part_col:
         w = w.partitionBy(part_col)

@@ -106,13 +106,13 @@ def table_dictionary_by_day(props: DataFrame, prefix: str = "feed") -> DataFrame
 
 def table_dictionary(props: DataFrame, conf_day, prefix: str = "feed") -> DataFrame:
     """One row per table defined on ``conf_day``, with its settings, key list and delete
-    position (S6)."""
+    position."""
     return (table_dictionary_by_day(props, prefix)
             .where(F.col("conf_day") == F.lit(conf_day).cast("date")).drop("conf_day", "keycols_raw"))
 
 
 def column_catalog(props: DataFrame, prefix: str = "feed") -> DataFrame:
-    """One row per configuration day, table and declared column (F3)."""
+    """One row per configuration day, table and declared column."""
     d = table_dictionary_by_day(props, prefix)
     feeds = feed_settings(props, prefix).select("conf_day", "feed", "source", "country")
     cols = d.select("conf_day", "table_name", "feed", "key_cols",
@@ -127,7 +127,7 @@ def column_catalog(props: DataFrame, prefix: str = "feed") -> DataFrame:
 
 
 def schema_versions(props: DataFrame, prefix: str = "feed") -> DataFrame:
-    """Number each table's column lists over the configuration days (W3).
+    """Number each table's column lists over the configuration days.
 
     The version grows by one on each day whose ordered column list differs from the
     previous day's, so returning to an earlier list is a new version.

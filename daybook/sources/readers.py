@@ -1,5 +1,5 @@
-"""Typed readers for landed lines (S1 delimited, S2 fixed width, S3 change data capture,
-S4 record-typed files).
+"""Typed readers for landed lines (delimited, fixed-width, change data capture
+and record-typed files).
 
 Each reader turns the distinct landed lines of one table into *checked* rows: the
 declared columns typed, the unified operation code, and ``reasons``, the sorted list
@@ -44,7 +44,7 @@ def _typed_columns(fields: list[Column], spec: TableSpec, ok: Column):
 
 
 def _op_columns(fields: dict[str, Column], spec: TableSpec) -> tuple[Column, list[Column]]:
-    """Unified operation ``I``/``B``/``A``/``D`` and the code check (P5, P6).
+    """Unified operation ``I``/``B``/``A``/``D`` and the code check.
 
     The delete marker outranks the operation code. Without an operation column every
     row that is not a delete is an insert.
@@ -121,12 +121,12 @@ def _by_version(landed_df: DataFrame, specs: list[TableSpec], build) -> DataFram
 
 
 def read_cdc(landed_df: DataFrame, specs: list[TableSpec]) -> DataFrame:
-    """Change-data-capture lines of one table as checked rows (S3)."""
+    """Change-data-capture lines of one table as checked rows."""
     return _by_version(landed_df, specs, lambda d, s: _delimited(d, s, with_ops=True))
 
 
 def read_delimited(landed_df: DataFrame, specs: list[TableSpec]) -> DataFrame:
-    """Delimited lines without record types as checked rows (S1)."""
+    """Delimited lines without record types as checked rows."""
     return _by_version(landed_df, specs, lambda d, s: _delimited(d, s, with_ops=False))
 
 
@@ -136,7 +136,7 @@ def record_type(body: Column) -> Column:
 
 
 def read_record_typed(landed_df: DataFrame, specs: list[TableSpec]) -> DataFrame:
-    """Detail lines of record-typed files as checked rows (S4 + S1).
+    """Detail lines of record-typed files as checked rows.
 
     Header and trailer lines are control lines and are left out; lines of any other
     record type are rejected with ``record_type``.
@@ -156,5 +156,5 @@ def read_record_typed(landed_df: DataFrame, specs: list[TableSpec]) -> DataFrame
 
 
 def read_fixed_width(landed_df: DataFrame, specs: list[TableSpec]) -> DataFrame:
-    """Fixed-width lines cut at the declared widths as checked rows (S2)."""
+    """Fixed-width lines cut at the declared widths as checked rows."""
     return _by_version(landed_df, specs, _fixed)
