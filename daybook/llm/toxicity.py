@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from daybook.llm.store import read_table
 
 #: Signs written for letters, then Cyrillic and Greek letters that look like Latin ones.
-STAND_INS = dict(zip("013457@$!|", "oieastasii"))
+STAND_INS = dict(zip("013457@$", "oieastas"))
 LOOK_ALIKES = dict(zip("аеорсухіѕјԁһкмтвнгαεοριτυνκ", "aeopcyxisjdhkmtbhraeopituvk"))
 
 
