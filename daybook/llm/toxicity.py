@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.store import read_table
+from daybook.llm.store import keep, read_table
 
 #: Signs written for letters, then Cyrillic and Greek letters that look like Latin ones.
 STAND_INS = dict(zip("013457@$", "oieastas"))
@@ -89,7 +89,7 @@ def terms(words: list[str]) -> set[str]:
 
 
 def learn(labelled: DataFrame, most: int = 20_000, candidates: int = 400) -> Lexicon:
-    """A lexicon from ``text, toxic`` rows, using a random ``most`` of them at most.
+    """A lexicon from ``text, toxic`` rows, using a random sample of about ``most`` of them if there are more.
 
     Words and stems that are clearly more frequent in toxic texts are candidates. Logistic
     regression on their rates gives weights, and those that add to toxicity are kept. A
@@ -97,8 +97,8 @@ def learn(labelled: DataFrame, most: int = 20_000, candidates: int = 400) -> Lex
     are clean. Rows without a label or text are left out; without both classes nothing is toxic.
     """
     labelled = labelled.where("toxic is not null and text is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, 0.95 * most / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).limit(most)
+    share = min(1.0, most / max(1, labelled.count()))
+    sample = keep(labelled.sparkSession, labelled.sample(share, seed=1), "labelled")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
