@@ -1,6 +1,6 @@
 """Token ids in compact binary files, written and read in parallel.
 
-A file holds the documents of one range of ids. Its token ids are cut into blocks of 256.
+A file holds the documents of one range of ids. Its token ids are cut into blocks of 1024.
 A block stores its smallest id, and the differences to it in as many bits as nine tenths
 of them need; larger differences are exceptions, listed with their places. The file ends
 with the starts of its blocks, the documents' ids and lengths, and the sizes of these lists.
@@ -21,9 +21,9 @@ from daybook.llm.store import file_buffer, file_writer, keep, read_table
 from daybook.llm.tokens import encoder
 from daybook.session import run_dir
 
-BLOCK, SHARE, BATCH = 256, 0.9, 1024
+BLOCK, SHARE, BATCH = 1024, 0.9, 256
 HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("exceptions", "<u2")])
-ODD = np.dtype([("at", "u1"), ("value", "<u4")])
+ODD = np.dtype([("at", "<u2"), ("value", "<u4")])
 
 
 def pack_blocks(ids: np.ndarray) -> tuple[list[bytes], np.ndarray]:
@@ -37,8 +37,8 @@ def pack_blocks(ids: np.ndarray) -> tuple[list[bytes], np.ndarray]:
     out: list[bytes] = [b""] * len(blocks)
     for width in np.unique(widths):
         rows = np.flatnonzero(widths == width)
-        bits = (rest[rows][:, :, None] >> np.arange(width, dtype=np.uint32)) & np.uint32(1)
-        packed = np.packbits(bits.astype(np.uint8).reshape(len(rows), -1), axis=1)
+        bits = np.unpackbits(rest[rows].astype("<u4").view(np.uint8).reshape(len(rows), BLOCK, 4), axis=2, bitorder="little")
+        packed = np.packbits(bits[:, :, :width].reshape(len(rows), -1), axis=1, bitorder="little")
         for row, body in zip(rows.tolist(), packed):
             at = np.flatnonzero(over[row])
             head = np.array([(least[row], width, len(at))], HEAD)
@@ -57,11 +57,9 @@ def unpack_blocks(data: memoryview, starts: np.ndarray) -> np.ndarray:
         rows = np.flatnonzero(widths == width)
         at = [starts[r] + HEAD.itemsize + int(heads[r]["exceptions"]) * ODD.itemsize for r in rows]
         body = np.stack([np.frombuffer(data, np.uint8, BLOCK * width // 8, a) for a in at])
-        bits = np.unpackbits(body, axis=1).reshape(len(rows), BLOCK, width)
-        value = np.zeros((len(rows), BLOCK), np.uint32)
-        for k in range(width):
-            value |= bits[:, :, k].astype(np.uint32) << np.uint32(k)
-        out[rows] = value
+        bits = np.zeros((len(rows), BLOCK, 32), np.uint8)
+        bits[:, :, :width] = np.unpackbits(body, axis=1, bitorder="little").reshape(len(rows), BLOCK, width)
+        out[rows] = np.packbits(bits, axis=2, bitorder="little").view("<u4")[:, :, 0]
     for row, (start, head) in enumerate(zip(starts, heads)):
         odd = np.frombuffer(data, ODD, int(head["exceptions"]), start + HEAD.itemsize)
         out[row, odd["at"]] = odd["value"]
@@ -158,7 +156,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     rows.append((doc_id, before + start, length, crc))
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return placed.repartition("address").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.repartition(max(1, files.count()), "address").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
