@@ -96,7 +96,7 @@ def pattern_regex(fmt: str) -> str:
             continue
         out.append(re.escape(ch))
         i += 1
-    out.append("$")
+    out.append(r"\z")
     return "".join(out)
 
 
@@ -117,7 +117,7 @@ def parse_timestamp(raw: Column, fmt: str) -> tuple[Column, Column]:
     return F.when(ok, F.to_timestamp_ntz(raw, F.lit(fmt))), ok
 
 
-_INT_RANGES = {"BIGINT": 19, "INT": 10, "SMALLINT": 5, "TINYINT": 3}
+_INTEGERS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def typed_field(raw: Column, name: str, decl: DeclaredType, *, required: bool,
@@ -131,18 +131,18 @@ def typed_field(raw: Column, name: str, decl: DeclaredType, *, required: bool,
     if required:
         failures.append(F.when(raw.isNull(), F.lit(f"{name}:null")))
     b = decl.base
-    if b in _INT_RANGES:
-        value = F.when(raw.rlike(r"^-?[0-9]{1,%d}$" % _INT_RANGES[b]), raw.try_cast(decl.spark_type))
+    if b in _INTEGERS:
+        value = F.when(raw.rlike(r"^-?[0-9]+\z"), raw.try_cast(decl.spark_type))
         bad = raw.isNotNull() & value.isNull()
     elif b == "DECIMAL":
         p, s = decl.p, decl.s
         frac = rf"(\.[0-9]{{1,{s}}})?" if s else ""
-        shape = raw.rlike(rf"^-?[0-9]+{frac}$")
+        shape = raw.rlike(rf"^-?[0-9]+{frac}\z")
         digits = F.length(F.regexp_replace(raw, r"[^0-9]", ""))
         value = F.when(shape & (digits <= p), raw.try_cast(decl.spark_type))
         bad = raw.isNotNull() & value.isNull()
     elif b in ("DOUBLE", "FLOAT"):
-        value = F.when(raw.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"), raw.try_cast(decl.spark_type))
+        value = F.when(raw.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"), raw.try_cast(decl.spark_type))
         bad = raw.isNotNull() & value.isNull()
     elif b == "BOOLEAN":
         value = F.when(raw.isin("true", "false"), raw == F.lit("true"))

@@ -1,11 +1,13 @@
 -- Properties added, removed or changed from one configuration day to the next.
-WITH days AS (
+WITH props AS (
+  SELECT conf_day, file_path, prop_name, max(prop_value) AS prop_value FROM table_props GROUP BY ALL
+), days AS (
   SELECT conf_day, lag(conf_day) OVER (ORDER BY conf_day) AS prev_day FROM (SELECT DISTINCT conf_day FROM table_props)
 ), cur AS (
-  SELECT t.conf_day, file_path, prop_name, prop_value FROM table_props t JOIN days d ON d.conf_day = t.conf_day
+  SELECT t.conf_day, file_path, prop_name, prop_value FROM props t JOIN days d ON d.conf_day = t.conf_day
   WHERE d.prev_day IS NOT NULL
 ), old AS (
-  SELECT d.conf_day, file_path, prop_name, prop_value FROM table_props t JOIN days d ON d.prev_day = t.conf_day
+  SELECT d.conf_day, file_path, prop_name, prop_value FROM props t JOIN days d ON d.prev_day = t.conf_day
 )
 SELECT coalesce(c.conf_day, o.conf_day) AS conf_day, coalesce(c.file_path, o.file_path) AS file_path,
   coalesce(c.prop_name, o.prop_name) AS prop_name,

@@ -65,7 +65,7 @@ def rekeyed_accounts(spark: SparkSession, root: str) -> DataFrame:
                                          F.col("label_day").alias("applied_day"))
 
 
-def rekey_chain_resolution(spark: SparkSession, root: str, max_hops: int = 10_000) -> DataFrame:
+def rekey_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Follow chains of account number changes to each original number's final number.
 
     From every number on the old side of a change, follow the earliest later change of
@@ -81,7 +81,7 @@ def rekey_chain_resolution(spark: SparkSession, root: str, max_hops: int = 10_00
     s = (e.select(F.col("cur").alias("start")).distinct()
          .select("start", F.col("start").alias("cur"), F.lit(None).cast(e.schema["at"].dataType).alias("at"),
                  F.lit(0).alias("hops"), F.array("start").alias("seen"), F.lit(True).alias("open")))
-    for _ in range(max_hops):
+    while True:
         live = s.where("open")
         step = (live.alias("s").join(e.alias("e"), F.col("s.cur") == F.col("e.cur"))
                 .where(F.col("s.at").isNull() | (F.col("e.at") > F.col("s.at")))
@@ -276,7 +276,9 @@ def history_integrity_check(spark: SparkSession, root: str, balance: DataFrame |
         dup = (img.groupBy("ods", key).count().where("count > 1")
                .select(F.lit(t).alias("table_name"), F.col("ods").alias("business_day"),
                        F.lit("duplicate_open_key").alias("check"), F.col(key).cast("bigint").alias("key_value")))
-        h = scd2_history(inst, t).select(F.col(key).alias("key"), "version_seq", "valid_from", "valid_to")
+        # Versions that ended at the instant they began hold at no time, so they overlap nothing.
+        h = (scd2_history(inst, t).select(F.col(key).alias("key"), "version_seq", "valid_from", "valid_to")
+             .where("valid_to is null or valid_from < valid_to"))
         s = with_successor(h, ["key"], ["valid_from", "version_seq"],
                            [F.date_trunc("minute", "valid_from")], ["valid_to"])
         ov = (s.where(F.col("next_valid_from").isNotNull()

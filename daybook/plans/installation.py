@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import cutoff as C
@@ -19,7 +19,7 @@ from daybook.operators.runs import feed_formats, first_normal_run, resolve_runs
 from daybook.functions.typing import parse_timestamp
 from daybook.sources.config import TableSpec, load_specs
 from daybook.sources.lines import landed
-from daybook.sources.readers import read_cdc, read_delimited, read_fixed_width, read_record_typed
+from daybook.sources.readers import read_cdc, read_delimited, read_fixed_width, read_record_typed, record_type
 from daybook.sources.tables import Inputs
 from daybook.session import run_dir
 
@@ -172,10 +172,10 @@ class Installation:
 
     def data_lines(self, table: str) -> DataFrame:
         """Landed lines that carry rows: detail lines for record-typed files."""
-        d = self.lines(table)
-        if self.kind(table) == "record":
-            d = d.where(F.col("body").startswith("D|"))
-        return d
+        return self.lines(table).where(self.is_data_line(table))
+
+    def is_data_line(self, table: str) -> Column:
+        return record_type(F.col("body")) == "D" if self.kind(table) == "record" else F.lit(True)
 
     # -- runs and cut-offs ------------------------------------------------------------
     @cached_property
@@ -200,7 +200,12 @@ class Installation:
         return self._m(("markers", table), build)
 
     def intervals(self, table: str) -> DataFrame:
-        return self._m(("iv", table), lambda: C.intervals(self.markers(table)))
+        return self._m(("iv", table), lambda: C.intervals(self.markers(table), self.last_run_day(table)))
+
+    def last_run_day(self, table: str):
+        """The last business day with a normal run, which may lie after the last marker."""
+        runs = first_normal_run(self.runs).where(F.col("feed") == self.spec(table).feed)
+        return self._m(("last_run", table), lambda: runs.agg(F.max("business_day")).first()[0])
 
     def calendar_days(self, table: str) -> DataFrame:
         return C.calendar(self.markers(table))

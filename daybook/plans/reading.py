@@ -55,7 +55,7 @@ def trailer_counts(inst: Installation, table: str) -> DataFrame:
     rt = record_type(F.col("body"))
     second = F.get(F.split("body", r"\|", -1), 1)
     hdate, _ = parse_date(second, s.date_fmt)
-    tcount = F.when(second.rlike(r"^[0-9]{1,18}$"), second.cast("bigint"))
+    tcount = F.when(second.rlike(r"^[0-9]+\z"), second.try_cast("bigint"))
     agg = lines.groupBy("file_path").agg(
         F.max(F.when(rt == "H", hdate)).alias("header_date"),
         F.count_if(F.col("body").startswith("D|")).alias("detail_lines"),
@@ -197,9 +197,9 @@ def file_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: data lines, rejected lines, reject rate and most common reason."""
     inst = Installation(spark, root)
     lines = reduce(DataFrame.unionByName, [
-        inst.data_lines(t).select("file_path", F.lit(t).alias("table_name"), "business_day")
+        inst.lines(t).select("file_path", F.lit(t).alias("table_name"), "business_day", inst.is_data_line(t).alias("data"))
         for t in inst.tables()])
-    files = lines.groupBy("file_path", "table_name", "business_day").agg(F.count("*").alias("lines"))
+    files = lines.groupBy("file_path", "table_name", "business_day").agg(F.count_if("data").alias("lines"))
     rej = inst.rejects()
     rcount = rej.groupBy("file_path").agg(F.count("*").alias("rejected"))
     reasons = (rej.select("file_path", F.explode("reasons").alias("reason"))

@@ -157,6 +157,12 @@ def publish_dir(spark: SparkSession, staged: str | None, target_root: str, part_
         fs.delete(trash, True)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def mark_done(spark: SparkSession, path: str) -> None:
     """Create an empty progress marker file."""
     fs, p = _fs(spark, path)

@@ -150,7 +150,11 @@ def schema_versions(props: DataFrame, prefix: str = "feed") -> DataFrame:
 
 
 def config_changes(props: DataFrame) -> DataFrame:
-    """Properties added, removed or changed from one configuration day to the next."""
+    """Properties added, removed or changed from one configuration day to the next.
+
+    A property that a file's snapshot repeats counts once, with its largest value.
+    """
+    props = props.groupBy("conf_day", "file_path", "prop_name").agg(F.max("prop_value").alias("prop_value"))
     days = props.select("conf_day").distinct()
     prev = days.withColumn("prev_day", F.lag("conf_day").over(Window.orderBy("conf_day")))
     cur = props.select("conf_day", "file_path", "prop_name", F.col("prop_value").alias("new_value"))

@@ -37,7 +37,7 @@ def extract_id(path: Column) -> Column:
     stem = F.regexp_replace(file_name(path), r"\.[^.]*$", "")
     stem = F.regexp_replace(stem, r"_(resend|2)$", "")
     digits = F.regexp_extract(stem, r"_([0-9]+)$", 1)
-    return F.when(digits.rlike(r"^[0-9]{1,18}$"), digits.cast("bigint"))
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def source_name(path: Column) -> Column:
@@ -47,7 +47,7 @@ def source_name(path: Column) -> Column:
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def landed(lines: DataFrame, feed: str | None = None, table: str | None = None) -> DataFrame:
@@ -61,9 +61,9 @@ def landed(lines: DataFrame, feed: str | None = None, table: str | None = None)
         df = df.where(F.col("file_path").startswith(f"in/{feed}/{table}/"))
     elif feed:
         df = df.where(F.col("file_path").startswith(f"in/{feed}/"))
-    # Rows equal in (file_path, line_no) are whole copies, so a plain distinct removes
-    # them with a hash aggregation on the four columns.
-    df = df.select("file_path", "line_no", "landed_at", "line").distinct()
+    # Rows equal in (file_path, line_no) are whole copies. Comparing only these two lets
+    # jobs that just count lines leave the text out of the scan and the shuffle.
+    df = df.select("file_path", "line_no", "landed_at", "line").dropDuplicates(["file_path", "line_no"])
     return df.select(
         "file_path", "line_no", "landed_at", "line",
         path_feed(F.col("file_path")).alias("feed"),

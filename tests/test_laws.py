@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pandas as pd
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,3 +177,16 @@ def test_daily_run_writes_layers_and_reports_every_normal_run(spark, root, scrat
     normal = runs[(~runs["is_rerun"]) & (runs["status"] == "ok")]
     assert set(rep["run_id"]) == set(normal["run_id"])
     assert not rep[(rep["table_name"] == "party") & (rep["business_day"] == pd.Timestamp("2024-03-06").date())]["published"].any()
+
+
+def test_stop_before_the_progress_marker_loses_nothing(spark, root, scratch):
+    inst = Installation(spark, root)
+    daily.process_runs(inst, f"{scratch}/whole")
+    daily.process_runs(inst, f"{scratch}/stopped", stop_after=5)
+    markers = list(Path(f"{scratch}/stopped/_progress").glob("*/[0-9]*"))
+    assert len(markers) == 5
+    for m in markers:  # as if the job had stopped after each publication, before its marker
+        m.unlink()
+    daily.process_runs(inst, f"{scratch}/stopped")
+    whole, stopped = (sorted(daily.published_summary(inst, f"{scratch}/{x}").collect()) for x in ("whole", "stopped"))
+    assert whole == stopped

@@ -84,7 +84,7 @@ def test_business_time_strict_raises(spark):
 
 
 def test_pattern_regex():
-    assert pattern_regex("yyyy-MM-dd HH:mm:ss.SSSSSS") == r"^[0-9]{4}\-[0-9]{2}\-[0-9]{2}\ [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}$"
+    assert pattern_regex("yyyy-MM-dd HH:mm:ss.SSSSSS") == r"^[0-9]{4}\-[0-9]{2}\-[0-9]{2}\ [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\z"
     with pytest.raises(ValueError):
         pattern_regex("YYYY-MM-dd")
 
@@ -129,3 +129,14 @@ def test_typing(spark, decl, text, value, fails):
 
 def test_required_null(spark):
     assert typed(spark, "BIGINT", "", required=True) == (None, ["c:null"])
+
+
+@pytest.mark.parametrize("text,value", [("12", 12), ("12\r", None), ("12\n", None), ("0" * 30 + "7", 7), ("-5", -5), ("9" * 30, None)])
+def test_whole_numbers(spark, text, value):
+    typed, _ = typed_field(F.col("x"), "n", DeclaredType("BIGINT"), required=False, date_fmt="yyyy-MM-dd", ts_fmt="yyyy-MM-dd")
+    assert one(spark, typed, text) == value
+
+
+def test_only_one_carriage_return_is_dropped(spark):
+    from daybook.sources.lines import strip_cr
+    assert [one(spark, strip_cr(F.col("x")), t) for t in ("a\r", "a\r\r", "a\r\n")] == ["a", "a\r", "a\r\n"]
