@@ -123,11 +123,11 @@ def label_rows(rows: DataFrame, ivals: DataFrame, ts_col: str = "event_ts") -> D
 
 
 def first_meeting(rows: DataFrame, markers: DataFrame, ts_col: str = "event_ts") -> DataFrame:
-    """Rows with the marker of their own business day and their first label there."""
+    """Rows with the marker of their own business day and their first label there; rows without a time are late."""
     m = F.broadcast(markers.withColumnRenamed("table_name", "_t").withColumnRenamed("business_day", "_d"))
     j = rows.join(m, (F.col("table_name") == F.col("_t")) & (F.col("business_day") == F.col("_d")), "inner")
     ts = F.col(ts_col)
-    first = (F.when(ts.isNull(), None)
+    first = (F.when(ts.isNull(), "late")
              .when(F.col("previous_cutoff").isNotNull() & (ts <= F.col("previous_cutoff")), "late")
              .when(ts <= F.col("cutoff"), "current").otherwise("deferred"))
     return j.drop("_t", "_d").withColumn("first_label", first)

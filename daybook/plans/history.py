@@ -69,8 +69,9 @@ def rekey_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Follow chains of account number changes to each original number's final number.
 
     From every number on the old side of a change, follow the earliest later change of
-    the current number, in applied ``(change_ts, before_seq)`` order, until none is left
-    or the next number was already visited. Each step is one join of the open chains
+    the current number, in applied ``(change_ts, before_seq)`` order, until none is left.
+    A change back to an earlier number is followed too; as every step is later than the
+    one before, chains end. Each step is one join of the open chains
     with the (small) change table; lineage is cut with a checkpoint every step.
     """
     inst = Installation(spark, root)
@@ -80,7 +81,7 @@ def rekey_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
     e = e.checkpoint()
     s = (e.select(F.col("cur").alias("start")).distinct()
          .select("start", F.col("start").alias("cur"), F.lit(None).cast(e.schema["at"].dataType).alias("at"),
-                 F.lit(0).alias("hops"), F.array("start").alias("seen"), F.lit(True).alias("open")))
+                 F.lit(0).alias("hops"), F.lit(True).alias("open")))
     while True:
         live = s.where("open")
         step = (live.alias("s").join(e.alias("e"), F.col("s.cur") == F.col("e.cur"))
@@ -88,13 +89,12 @@ def rekey_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
                 .groupBy("s.start").agg(F.min(F.struct(F.col("e.at").alias("at"), F.col("e.nxt").alias("nxt")))
                                         .alias("m")))
         nxt = s.join(step, "start", "left")
-        moves = F.col("open") & F.col("m").isNotNull() & ~F.array_contains("seen", F.col("m.nxt"))
+        moves = F.col("open") & F.col("m").isNotNull()
         s = nxt.select(
             "start",
             F.when(moves, F.col("m.nxt")).otherwise(F.col("cur")).alias("cur"),
             F.when(moves, F.col("m.at")).otherwise(F.col("at")).alias("at"),
             (F.col("hops") + F.when(moves, 1).otherwise(0)).alias("hops"),
-            F.when(moves, F.concat("seen", F.array(F.col("m.nxt")))).otherwise(F.col("seen")).alias("seen"),
             moves.alias("open")).checkpoint()
         if s.where("open").isEmpty():
             break

@@ -190,3 +190,15 @@ def test_stop_before_the_progress_marker_loses_nothing(spark, root, scratch):
     daily.process_runs(inst, f"{scratch}/stopped")
     whole, stopped = (sorted(daily.published_summary(inst, f"{scratch}/{x}").collect()) for x in ("whole", "stopped"))
     assert whole == stopped
+
+
+def test_rekey_chains_follow_ever_later_changes(spark, root):
+    changes = sorted((r["change_ts"], r["before_seq"], r["old_acct_id"], r["new_acct_id"]) for r in history.rekeyed_accounts(spark, root).collect())
+    want = {}
+    for start in {c[2] for c in changes}:
+        now, hops = start, 0
+        for _, _, old, new in changes:  # in order, so each step is later than the one before
+            if old == now:
+                now, hops = new, hops + 1
+        want[start] = (now, hops)
+    assert {r["start_acct_id"]: (r["final_acct_id"], r["hops"]) for r in history.rekey_chain_resolution(spark, root).collect()} == want
