@@ -56,3 +56,27 @@ def seq_width(df: DataFrame, seq_col: str, max_buckets: int = 1 << 20, min_width
         return min_width
     span = int(r["hi"]) - int(r["lo"]) + 1
     return max(min_width, -(-span // max_buckets))
+
+
+def with_latest(rows: DataFrame, marks: DataFrame, group: list[str], order: list[str], buckets: list,
+                inclusive: bool) -> DataFrame:
+    """Add ``latest``: a struct of the last row of ``marks`` in the same group before each row, or null.
+
+    Both inputs have the ``group`` and ``order`` columns; ``latest`` holds the other columns
+    of ``marks``. ``inclusive`` also finds a mark that equals the row in ``order``. As above,
+    a hot group is cut into buckets, and each takes the last mark of those before it.
+    """
+    bcols = [f"_b{i}" for i in range(len(buckets))]
+    mark = F.struct(*[c for c in marks.columns if c not in group + order])
+    m = marks.select(*group, *order, mark.alias("_mark"), F.lit(not inclusive).alias("_turn"), F.lit(False).alias("_row"))
+    both = rows.withColumns({"_turn": F.lit(inclusive), "_row": F.lit(True)}).unionByName(m, allowMissingColumns=True)
+    both = both.select("*", *[b.alias(n) for b, n in zip(buckets, bcols)])
+    place = F.when(~F.col("_row"), F.struct(*order))
+    before = Window.partitionBy(*group).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+    tails = both.groupBy(*group, *bcols).agg(F.max_by("_mark", place).alias("_tail"))
+    tails = tails.select(*group, *bcols, F.last("_tail", ignorenulls=True).over(before).alias("_earlier"))
+    inside = (Window.partitionBy(*group, *bcols).orderBy(*order, "_turn")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = F.coalesce(F.last("_mark", ignorenulls=True).over(inside), F.col("_earlier"))
+    return (both.join(tails, group + bcols, "left").withColumn("latest", found)
+            .where("_row").select(*rows.columns, "latest"))

@@ -22,7 +22,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.ordered import seq_width, with_successor
@@ -38,15 +38,16 @@ def distinct_changes(rows: DataFrame, table_col: str = "table_name") -> DataFram
     return rows.groupBy(table_col, "change_seq").agg(pick.alias("_r")).select(table_col, "change_seq", "_r.*")
 
 
-def before_after_pairs(changes: DataFrame, key: str) -> DataFrame:
+def before_after_pairs(changes: DataFrame, key: Column) -> DataFrame:
     """Pair every ``B`` with the next row of its table by ``change_seq`` when that row is
-    an ``A``. ``changes`` are distinct by ``(table_name, change_seq)``.
+    an ``A``. ``changes`` are distinct by ``(table_name, change_seq)``; a key of several
+    columns is a struct.
 
     Returns ``table_name, before_seq, after_seq, before_key, after_key, change_ts,
     key_changed``.
     """
     width = seq_width(changes, "change_seq")
-    d = changes.select("table_name", "change_seq", "_op", F.col(key).alias("_key"), "change_ts")
+    d = changes.select("table_name", "change_seq", "_op", key.alias("_key"), "change_ts")
     s = with_successor(d, ["table_name"], ["change_seq"],
                        [F.floor(F.col("change_seq") / F.lit(width))], ["_op", "_key"])
     paired = F.col("next__op") == "A"
@@ -59,14 +60,14 @@ def before_after_pairs(changes: DataFrame, key: str) -> DataFrame:
                     F.when(paired, F.col("_key") != F.col("next__key")).alias("key_changed")))
 
 
-def events(applied: DataFrame, key: str, values: list[str], rekeys: DataFrame | None) -> DataFrame:
+def events(applied: DataFrame, key: Column, values: list[str], rekeys: DataFrame | None) -> DataFrame:
     """Events of applied rows: ``key, label_day, change_ts, change_seq, op, values``.
 
     ``applied`` holds rows labelled current with ``label_day``; ``rekeys`` holds applied
     key changes (``before_seq, before_key, label_day, change_ts``) that remove the old key.
     """
     ev = applied.where(F.col("_op").isin("I", "A", "D")).select(
-        F.col(key).alias("key"), "label_day", "change_ts", "change_seq", "_op", *values)
+        key.alias("key"), "label_day", "change_ts", "change_seq", "_op", *values)
     if rekeys is not None:
         rk = rekeys.select(F.col("before_key").alias("key"), "label_day", "change_ts",
                            F.col("before_seq").alias("change_seq"), F.lit("R").alias("_op"),

@@ -28,7 +28,7 @@ def approx_changed_keys_per_day(spark: SparkSession, root: str, rsd: float = 0.0
     for t in _logs(inst):
         a = inst.labelled(t).where((F.col("label") == "current") & (F.col("_op") != "B"))
         parts.append(a.groupBy(F.lit(t).alias("table_name"), F.col("label_day").alias("business_day"))
-                     .agg(F.approx_count_distinct(inst.key(t), rsd).cast("bigint").alias("keys_estimate")))
+                     .agg(F.approx_count_distinct(inst.key_value(t), rsd).cast("bigint").alias("keys_estimate")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -163,7 +163,7 @@ def late_row_backfill(spark: SparkSession, root: str, table: str = "account") ->
     applied = R.distinct_changes(inst.labelled(table).where(F.col("label") == "current").unionByName(home))
     vals = [v for v in inst.value_columns(table) if v != key]
     rk = inst.rekeys(table)
-    ev = R.events(applied, key, vals, rk)
+    ev = R.events(applied, F.col(key), vals, rk)
     new = R.daily_images(ev, vals, inst.partition_days(table), inst.last_day(table))
     old = inst.images(table).withColumnRenamed(key, "key")
     a = old.select("ods", "key", F.struct(*vals).alias("o"))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators import replay as R
-from daybook.operators.ordered import with_successor
+from daybook.operators.ordered import with_latest, with_successor
 from daybook.plans.installation import SEQ, Installation
-from daybook.session import shared_dir
+from daybook.plans.transactions import applied_transactions
+from daybook.session import run_dir, shared_dir
+from daybook.sinks import layers as L
 
 
 def _logs(inst: Installation) -> list[str]:
@@ -150,6 +152,53 @@ def account_scd2_history(spark: SparkSession, root: str) -> DataFrame:
     return scd2_history(Installation(spark, root), "account")
 
 
+def posting_account_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every applied posting with the account version that was valid when it was posted.
+
+    A posting takes the account's last version that began by then, if that hasn't ended.
+    """
+    inst = Installation(spark, root)
+    p = applied_transactions(inst, "posting").select("file_path", "line_no", "ods", "posting_id", "acct_id", "posted_at",
+                                                     "amount", "currency")
+    values = ["branch_code", "product", "currency", "status", "balance"]
+    h = (scd2_history(inst, "account").where("valid_to is null or valid_from < valid_to")
+         .select("acct_id", F.col("valid_from").alias("posted_at"), "version_seq", "valid_to", *values))
+    s = with_latest(p, h, ["acct_id"], ["posted_at"], [F.date_trunc("hour", "posted_at")], inclusive=True)
+    valid = F.col("latest.valid_to").isNull() | (F.col("posted_at") < F.col("latest.valid_to"))
+    return s.select(*p.columns, *[F.when(valid, F.col(f"latest.{v}")).alias(v if v == "version_seq" else f"account_{v}")
+                                  for v in ["version_seq", *values]])
+
+
+def missed_balance_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Before images whose balance isn't the one held: a change in between was late, rejected or lost."""
+    inst = Installation(spark, root)
+    order = ["label_day", "change_ts", SEQ]
+    before = inst.applied("account").where("_op = 'B'").select("acct_id", *order, "balance")
+    events = inst.events("account").select(F.col("key").alias("acct_id"), *order, "_op", F.col("balance").alias("held"),
+                                           F.col("change_ts").alias("since"))
+    s = with_latest(before, events, ["acct_id"], order, [F.col("label_day"), F.date_trunc("minute", "change_ts")],
+                    inclusive=False)
+    held = F.coalesce(F.col("latest._op").isin("I", "A"), F.lit(False))
+    issue = F.when(~held, "absent").when(~F.col("balance").eqNullSafe(F.col("latest.held")), "differs")
+    return (s.withColumn("issue", issue).where(F.col("issue").isNotNull())
+            .select(SEQ, "acct_id", F.col("label_day").alias("applied_day"), "change_ts", "issue",
+                    F.col("balance").alias("before_balance"), F.when(held, F.col("latest.held")).alias("image_balance"),
+                    F.when(held, F.col("latest.since")).alias("held_since")))
+
+
+def rebuild_from(inst: Installation, table: str, day: str) -> DataFrame:
+    """Rebuild a table's open and closed partitions from ``day`` on, once its late marker is there.
+
+    The day's changes, and those carried into it, reach all later days. Earlier partitions
+    aren't written. Returns the open image of the rebuilt days.
+    """
+    base = run_dir(inst.spark, "rebuild")
+    L.write_days(closed_versions(inst, table).where(F.col("nds") >= F.lit(day).cast("date")), f"{base}/closed", "nds")
+    image = open_image(inst, table)
+    L.write_days(image.where(F.col("ods") >= F.lit(day).cast("date")), f"{base}/open", "ods")
+    return L.read_layer(inst.spark, f"{base}/open").select(image.columns)
+
+
 def account_point_in_time(spark: SparkSession, root: str, instants: list | None = None) -> DataFrame:
     """What each account held at the given instants (by default, every day's cut-off).
 
@@ -185,7 +234,7 @@ def _value_change(vals: list[str]) -> F.Column:
 
 def transitions(inst: Installation, table: str) -> DataFrame:
     """Per key and partition day with events: the state before and after the day."""
-    vals = [v for v in inst.value_columns(table) if v != inst.key(table)]
+    vals = inst.other_columns(table)
     t = R.day_transitions(inst.events(table), vals)
     days = inst.partition_days(table).select(F.col("business_day").alias("label_day"))
     t = t.join(F.broadcast(days), "label_day")

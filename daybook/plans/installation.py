@@ -44,11 +44,15 @@ def _norm(x: str | None) -> str:
 
 
 class Installation:
-    """Inputs below ``root`` plus the table specifications of its configuration."""
+    """Inputs below ``root`` plus the table specifications of its configuration.
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "feed", materialize: bool = True):
+    Tables in ``given`` are used in place of those below ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "feed", materialize: bool = True,
+                 given: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.inputs = Inputs(spark, root)
+        self.inputs = Inputs(spark, root, given or {})
         self.prefix = prefix
         self.materialize = materialize
         self._memo: dict = {}
@@ -83,22 +87,25 @@ class Installation:
         return other
 
     # -- configuration -----------------------------------------------------------
+    @cached_property
     def _config(self) -> tuple[dict, dict]:
         """Table specifications and feed settings, read once per configuration file
         version in this Python process."""
+        props = self.inputs.table_props
+        if "table_props" in self.inputs.given:
+            return load_specs(props, self.prefix), feed_formats(props, self.prefix)
         key = (self.inputs.root.rstrip("/"), self.prefix, _stamp(self.spark, f"{self.inputs.root}/table_props.parquet"))
         if key not in _CONFIG_CACHE:
-            props = self.inputs.table_props
             _CONFIG_CACHE[key] = (load_specs(props, self.prefix), feed_formats(props, self.prefix))
         return _CONFIG_CACHE[key]
 
     @cached_property
     def specs(self) -> dict[str, list[TableSpec]]:
-        return self._config()[0]
+        return self._config[0]
 
     @cached_property
     def feeds(self) -> dict[str, dict]:
-        return self._config()[1]
+        return self._config[1]
 
     def spec(self, table: str) -> TableSpec:
         return self.specs[table][-1]
@@ -128,7 +135,26 @@ class Installation:
         return out
 
     def key(self, table: str) -> str:
-        return self.spec(table).key_cols[0]
+        """The key column of a table whose key is one column."""
+        (name,) = self.keys(table)
+        return name
+
+    def keys(self, table: str) -> list[str]:
+        return list(self.spec(table).key_cols)
+
+    def key_value(self, table: str) -> Column:
+        """The key as one value: its column, or a struct of its columns."""
+        keys = self.keys(table)
+        return F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
+
+    def key_columns(self, table: str) -> list[Column]:
+        """The key's columns, taken out of the value ``key``."""
+        keys = self.keys(table)
+        return [F.col("key").alias(keys[0])] if len(keys) == 1 else [F.col(f"key.{k}").alias(k) for k in keys]
+
+    def other_columns(self, table: str) -> list[str]:
+        """Columns an image carries beside the key."""
+        return [v for v in self.value_columns(table) if v not in self.keys(table)]
 
     def value_columns(self, table: str) -> list[str]:
         """Columns an image carries: declared columns without the sequence, operation,
@@ -154,12 +180,15 @@ class Installation:
 
     def checked(self, table: str) -> DataFrame:
         def build():
-            k, lines, specs = self.kind(table), self.lines(table), self.specs[table]
-            reader = {"cdc": read_cdc, "record": read_record_typed, "fixed": read_fixed_width,
-                      "delimited": read_delimited}[k]
-            return self.persist(reader(lines, specs), f"checked_{table}")
+            return self.persist(self.read(table, self.lines(table), self.specs[table]), f"checked_{table}")
         return self._m(("checked", table), build)
 
+    def read(self, table: str, lines: DataFrame, specs: list[TableSpec]) -> DataFrame:
+        """Check lines with the table's own reader, by the given settings."""
+        reader = {"cdc": read_cdc, "record": read_record_typed, "fixed": read_fixed_width,
+                  "delimited": read_delimited}[self.kind(table)]
+        return reader(lines, specs)
+
     def accepted(self, table: str) -> DataFrame:
         return self.checked(table).where("accepted")
 
@@ -229,7 +258,7 @@ class Installation:
 
     def pairs(self, table: str) -> DataFrame:
         return self._m(("pairs", table), lambda: self.persist(
-            R.before_after_pairs(self.distinct_changes(table), self.key(table)), f"pairs_{table}"))
+            R.before_after_pairs(self.distinct_changes(table), self.key_value(table)), f"pairs_{table}"))
 
     def applied(self, table: str) -> DataFrame:
         """Rows applied by a day's run (labelled current), distinct by ``change_seq``."""
@@ -245,26 +274,25 @@ class Installation:
         return self._m(("rekeys", table), build)
 
     def events(self, table: str) -> DataFrame:
-        vals = [v for v in self.value_columns(table) if v != self.key(table)]
         return self._m(("events", table), lambda: R.events(
-            self.applied(table), self.key(table), vals, self.rekeys(table)))
+            self.applied(table), self.key_value(table), self.other_columns(table), self.rekeys(table)))
 
     def images(self, table: str) -> DataFrame:
         """Open image per partition day: ``ods, <key>, values, valid_from, version_seq``."""
         def build():
-            vals = [v for v in self.value_columns(table) if v != self.key(table)]
+            vals = self.other_columns(table)
             img = R.daily_images(self.events(table), vals, self.partition_days(table), self.last_day(table))
-            return img.withColumnRenamed("key", self.key(table))
+            return img.select("ods", *self.key_columns(table), *vals, "valid_from", "version_seq")
         return self._m(("images", table), build)
 
     def closed(self, table: str) -> DataFrame:
         """Closed versions: ``nds, <key>, values, valid_from, valid_to, close_reason,
         change_seq, version_seq``."""
         def build():
-            vals = [v for v in self.value_columns(table) if v != self.key(table)]
-            return R.closed_versions(self.events(table), vals).withColumnRenamed("key", self.key(table))
+            vals = self.other_columns(table)
+            return R.closed_versions(self.events(table), vals).select(
+                "nds", *self.key_columns(table), *vals, "valid_from", "valid_to", "close_reason", SEQ, "version_seq")
         return self._m(("closed", table), build)
 
     def image_values(self, table: str) -> list[str]:
-        k = self.key(table)
-        return [k] + [v for v in self.value_columns(table) if v != k]
+        return self.keys(table) + self.other_columns(table)

@@ -5,6 +5,7 @@ Each job takes ``(spark, root)`` where ``root`` is the folder holding the input
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from daybook.functions.typing import parse_date
 from daybook.operators.runs import first_normal_run
 from daybook.plans.installation import SEQ, Installation
-from daybook.sources.config import day_ranges
+from daybook.sources.config import day_ranges, load_specs
+from daybook.sources.lines import strip_cr
 from daybook.sources.readers import record_type
 
 
@@ -251,3 +253,30 @@ def audit_columns(spark: SparkSession, root: str) -> DataFrame:
     return (rows.join(F.broadcast(runs), ["feed", "business_day"], "left")
             .select("table_name", "file_path", "line_no", F.col("file_path").alias("src_file"),
                     F.col("landed_at").cast("timestamp_ntz").alias("load_ts"), "run_id"))
+
+
+def reject_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines that another configuration day's settings accept, with the nearest such day.
+
+    Days with equal settings are checked together, so the rejects are read once per
+    distinct set of settings.
+    """
+    inst = Installation(spark, root)
+    by_day = load_specs(inst.inputs.table_props, inst.prefix, borrow=False)
+    place = ["table_name", "business_day", "file_path", "line_no"]
+    parts = []
+    for t in inst.tables():
+        lines = inst.checked(t).where(~F.col("accepted")).select(
+            "business_day", "file_path", "line_no", "landed_at", F.col("raw_line").alias("line"),
+            strip_cr(F.col("raw_line")).alias("body"))
+        alike: dict[tuple, list] = {}
+        for spec in by_day[t]:
+            alike.setdefault(spec.signature(), []).append(spec)
+        for specs in alike.values():
+            others = F.filter(F.array(*[F.lit(d) for s in specs for d in s.days]), lambda d: d != F.col("business_day"))
+            near = F.transform(others, lambda d: F.struct(F.abs(F.date_diff(d, "business_day")).alias("apart"), d.alias("day")))
+            spec = replace(specs[0], days=())
+            parts.append(inst.read(t, lines, [spec]).where("accepted").select(*place, "raw_line", F.array_min(near).alias("near")))
+    found = reduce(DataFrame.unionByName, parts).where(F.col("near").isNotNull())
+    return (found.groupBy(*place).agg(F.min("near").alias("near"), F.first("raw_line").alias("raw_line"))
+            .select(*place, F.col("near.day").alias("settings_day"), "raw_line"))

@@ -237,7 +237,7 @@ def _spec_rows(props: DataFrame, prefix: str) -> list:
 # configuration day of the same table (earlier first), so a configuration glitch does
 # not reject every line of the day.
 READ_SETTINGS = ("col_schema", "cols", "keycols_raw", "op_column", "insert_value", "before_value", "after_value",
-                 "delete_field", "delete_value", "datecolformat", "timestampcolformat", "timestampcol",
+                 "delete_field", "delete_position", "delete_value", "datecolformat", "timestampcolformat", "timestampcol",
                  "eod_marker_strategy", "sourcing_type")
 
 
@@ -261,14 +261,23 @@ def _filled(rows: list) -> list[dict]:
     return out
 
 
-def load_specs(props: DataFrame, prefix: str = "feed") -> dict[str, list[TableSpec]]:
+def _delete_column(r: dict, columns: tuple[ColumnSpec, ...]) -> str | None:
+    """The delete field, or else the column at the configured position."""
+    at = r["delete_position"] or 0
+    return r["delete_field"] or (columns[at - 1].name if 0 < at <= len(columns) else None)
+
+
+def load_specs(props: DataFrame, prefix: str = "feed", borrow: bool = True) -> dict[str, list[TableSpec]]:
     """Table specifications per table, one per run of days with identical settings.
 
+    Without ``borrow``, a day that lacks a setting does without it.
+
     The configuration does not grow with the data (one row per table and day), so this
     small result is collected once and turned into typed column expressions.
     """
     out: dict[str, list[TableSpec]] = {}
-    for r in _filled(_spec_rows(props, prefix)):
+    rows = _spec_rows(props, prefix)
+    for r in _filled(rows) if borrow else [r.asDict(recursive=False) for r in rows]:
         columns = tuple(
             ColumnSpec(c["column_name"], DeclaredType.parse(c["data_type"]), bool(c["nullable"]),
                        int(c["width"]) if c["width"] and c["width"].isdigit() else None,
@@ -278,7 +287,7 @@ def load_specs(props: DataFrame, prefix: str = "feed") -> dict[str, list[TableSp
             table_name=r["table_name"], feed=r["feed"], columns=columns,
             key_cols=tuple(r["key_cols"] or []), op_column=r["op_column"] or None,
             insert_value=r["insert_value"], before_value=r["before_value"], after_value=r["after_value"],
-            delete_field=r["delete_field"] or None, delete_value=r["delete_value"],
+            delete_field=_delete_column(r, columns), delete_value=r["delete_value"],
             source_type=r["source_type"], run_type=r["run_type"], recon_file_name=r["recon_file_name"],
             recon_query=r["recon_query"], sourcing_type=r["sourcing_type"],
             date_fmt=r["datecolformat"] or "yyyy-MM-dd",

@@ -111,11 +111,13 @@ def _fixed(df: DataFrame, spec: TableSpec) -> DataFrame:
 def _by_version(landed_df: DataFrame, specs: list[TableSpec], build) -> DataFrame:
     parts = []
     for spec, lo, hi in day_ranges(specs):
+        # Paths begin with feed, table and day, so a range of paths also limits the scan.
+        folder = f"in/{spec.feed}/{spec.table_name}/"
         d = landed_df
         if lo is not None:
-            d = d.where(F.col("business_day") >= F.lit(lo))
+            d = d.where((F.col("business_day") >= F.lit(lo)) & (F.col("file_path") >= f"{folder}{lo}"))
         if hi is not None:
-            d = d.where(F.col("business_day") < F.lit(hi))
+            d = d.where((F.col("business_day") < F.lit(hi)) & (F.col("file_path") < f"{folder}{hi}"))
         parts.append(build(d, spec))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 

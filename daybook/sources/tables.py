@@ -7,7 +7,7 @@ extract lines (``cdc_lines`` and ``batch_lines``) and the sources' control total
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +17,15 @@ TABLES = ("table_props", "run_requests", "eod_markers", "cdc_lines", "batch_line
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazily read input tables below ``root`` (``<root>/<name>.parquet``)."""
+    """Lazily read input tables below ``root`` (``<root>/<name>.parquet``), except those ``given``."""
 
     spark: SparkSession
     root: str
+    given: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
     @property
