@@ -138,11 +138,15 @@ def delete_flag_resolution(spark: SparkSession, root: str) -> DataFrame:
     inst = Installation(spark, root)
     parts = []
     for t in _keyed_logs(inst):
-        s = inst.spec(t)
-        src = "code" if s.delete_field == s.op_column else "flag"
+        code, source = F.lit(None).cast("string"), F.lit(None).cast("string")
+        for s, since, _ in day_ranges(inst.specs[t]):  # the settings of the file's day count
+            own_code = F.col(s.op_column) if s.op_column else F.lit(None).cast("string")
+            own_source = F.lit("code" if s.delete_field == s.op_column else "flag")
+            later = F.lit(True) if since is None else F.col("business_day") >= F.lit(since)
+            code, source = F.when(later, own_code).otherwise(code), F.when(later, own_source).otherwise(source)
         parts.append(inst.accepted(t).where(F.col("_op") == "D").select(
             "table_name", "file_path", "line_no", F.col(inst.key(t)).cast("bigint").alias("key_value"),
-            F.col(s.op_column).alias("raw_code"), F.lit(src).alias("source")))
+            code.alias("raw_code"), source.alias("source")))
     return reduce(DataFrame.unionByName, parts)
 
 
