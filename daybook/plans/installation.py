@@ -228,6 +228,14 @@ class Installation:
             return C.markers_from_runs(day_cut, [table])
         return self._m(("markers", table), build)
 
+    def window(self, table: str, day) -> tuple | None:
+        """The cut-off window ``(previous_cutoff, cutoff)`` of one day, or None without a marker.
+
+        The markers, one small row per day, are collected once."""
+        rows = self._m(("windows", table), lambda: {
+            r["business_day"]: (r["previous_cutoff"], r["cutoff"]) for r in self.markers(table).collect()})
+        return rows.get(day)
+
     def intervals(self, table: str) -> DataFrame:
         return self._m(("iv", table), lambda: C.intervals(self.markers(table), self.last_run_day(table)))
 

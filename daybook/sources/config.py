@@ -32,7 +32,8 @@ FEED_SETTINGS = ["country", "source", "sourcing.type", "batch.recordtype", "date
                  "recon.tablename", "recon.tablename.colname", "recon.tablecount.colname",
                  "recon.source.query", "recon.output.tablename", "open.schema", "nonopen.schema",
                  "storage.schema", "ops.schema", "vtypes.auditcolschema", "open.auditcolschema",
-                 "system.auditcolschema", "hdfs.data.parent.dir", "commonmeta.schema"]
+                 "system.auditcolschema", "hdfs.data.parent.dir", "commonmeta.schema",
+                 "open.partition.name", "nonopen.partition.name", "storage.partition.name"]
 
 _FEED_OF_PATH = r"(?:^|/)conf/([^/]+)/"
 
