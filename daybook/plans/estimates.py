@@ -75,19 +75,28 @@ def approx_heavy_keys(spark: SparkSession, root: str, share: float = 0.01) -> Da
     return reduce(DataFrame.unionByName, parts).where(F.col("share_estimate") >= share)
 
 
-def volume_anomaly_model(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
-    """Learn each table's normal daily landed volume and flag deviating days.
+def volume_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn each table's normal daily landed volume and flag deviating days."""
+    return volume_anomalies(Installation(spark, root))
+
+
+def volume_anomalies(inst: Installation, threshold: float = 3.5) -> DataFrame:
+    """Every table's daily landed lines against its normal volume.
 
     The model per table is the median and the median absolute deviation of its daily
     landed lines; a day is flagged when its robust z-score ``0.6745 * (x - median) /
     MAD`` exceeds ``threshold`` in size, or when landed lines differ from the control
-    total. Returns ``table_name, business_day, landed, expected, median_landed, mad,
+    total. Every day between the first and the last of all tables counts, so a day on which
+    nothing landed stands out too. Returns ``table_name, business_day, landed, expected, median_landed, mad,
     robust_z, control_gap, is_anomaly``.
     """
-    inst = Installation(spark, root)
     lc = landed_counts(inst).withColumnRenamed("actual", "landed")
     ct = control_counts(inst).select("table_name", "business_day", "expected")
-    d = lc.join(ct, ["table_name", "business_day"], "left")
+    seen = lc.select("table_name", "business_day").union(ct.select("table_name", "business_day")).distinct()
+    span = seen.agg(F.min("business_day").alias("lo"), F.max("business_day").alias("hi")).first()
+    days = seen.select("table_name").distinct().select(
+        "table_name", F.explode(F.sequence(F.lit(span["lo"]).cast("date"), F.lit(span["hi"]).cast("date"))).alias("business_day"))
+    d = days.join(lc, ["table_name", "business_day"], "left").fillna(0, "landed").join(ct, ["table_name", "business_day"], "left")
     med = d.groupBy("table_name").agg(F.percentile("landed", 0.5).alias("median_landed"))
     d = d.join(med, "table_name")
     mad = (d.groupBy("table_name").agg(F.percentile(F.abs(F.col("landed") - F.col("median_landed")), 0.5).alias("mad")))
@@ -139,40 +148,55 @@ def late_arrival_forecast(spark: SparkSession, root: str, holdout_days: int = 3)
         F.col("holdout_accuracy").cast("double"))
 
 
-def late_row_backfill(spark: SparkSession, root: str, table: str = "account") -> DataFrame:
+def with_late_rows(inst: Installation, table: str) -> tuple[DataFrame, DataFrame]:
+    """The rows a table applies once late rows count on their home day, and the late ones among them.
+
+    The home day is the day whose window ``(previous_cutoff, cutoff]`` holds the row's time;
+    the first window also takes everything before it. Rows without a time, or from a day
+    that has no marker, have no home day and stay aside.
+    """
+    markers = inst.markers(table)
+    first = markers.agg(F.min("business_day")).first()[0]
+    windows = markers.select(F.col("business_day").alias("home_day"), "cutoff",
+                             F.when(F.col("business_day") > F.lit(first), F.col("previous_cutoff")).alias("after"))
+    inside = (F.col("after").isNull() | (F.col("event_ts") > F.col("after"))) & (F.col("event_ts") <= F.col("cutoff"))
+    rows = inst.labelled(table)
+    late = (rows.where("label = 'late'").join(F.broadcast(windows), inside)
+            .withColumns({"label_day": F.col("home_day"), "label": F.lit("current")}).select(rows.columns))
+    return R.distinct_changes(rows.where("label = 'current'").unionByName(late)), late
+
+
+def backfilled_images(inst: Installation, table: str, applied: DataFrame) -> DataFrame:
+    """Daily open images (``ods, key, values``) from ``applied`` rows, key changes among them included."""
+    before = applied.select(F.col("change_seq").alias("before_seq"), "label_day")
+    rekeys = inst.pairs(table).where("key_changed").join(before, "before_seq")
+    values = inst.other_columns(table)
+    events = R.events(applied, inst.key_value(table), values, rekeys)
+    return R.daily_images(events, values, inst.partition_days(table), inst.last_day(table))
+
+
+def late_row_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Apply rows set aside as late to the day they belong to, as a rerun of that day
-    does, and report how the open image changes from that day on.
-
-    A late row's home day is the day whose window ``(previous_cutoff, cutoff]`` holds its
-    time. The rerun replays every later day as well, so the backfilled history equals
-    the original one with the late rows applied on their home days. Returns
-    ``table_name, ods, key_value, change, late_rows`` for every key whose open row
-    differs (``added``, ``removed`` or ``changed``) between the original and the
-    backfilled image.
+    does, and report how the open images change from that day on.
+
+    The rerun replays every later day as well, so the backfilled history equals the
+    original one with the late rows applied on their home days. Returns ``table_name, ods,
+    key_value, change, late_rows`` for every key whose open row differs (``added``,
+    ``removed`` or ``changed``) between the original and the backfilled image;
+    ``late_rows`` counts the table's late rows at home on that day.
     """
     inst = Installation(spark, root)
-    key = inst.key(table)
-    m = inst.markers(table)
-    late = inst.labelled(table).where(F.col("label") == "late")
-    mk = m.select(F.col("table_name").alias("_t"), F.col("business_day").alias("home_day"), "previous_cutoff", "cutoff")
-    home = (late.join(F.broadcast(mk), (F.col("table_name") == F.col("_t"))
-                      & (F.col("event_ts") > F.col("previous_cutoff")) & (F.col("event_ts") <= F.col("cutoff")))
-            .drop("_t")
-            .withColumn("label_day", F.col("home_day")).drop("home_day", "previous_cutoff", "cutoff")
-            .withColumn("label", F.lit("current")))
-    applied = R.distinct_changes(inst.labelled(table).where(F.col("label") == "current").unionByName(home))
-    vals = [v for v in inst.value_columns(table) if v != key]
-    rk = inst.rekeys(table)
-    ev = R.events(applied, F.col(key), vals, rk)
-    new = R.daily_images(ev, vals, inst.partition_days(table), inst.last_day(table))
-    old = inst.images(table).withColumnRenamed(key, "key")
-    a = old.select("ods", "key", F.struct(*vals).alias("o"))
-    b = new.select("ods", "key", F.struct(*vals).alias("n"))
-    j = a.join(b, ["ods", "key"], "full_outer")
-    change = (F.when(F.col("o").isNull(), "added").when(F.col("n").isNull(), "removed")
-              .when(~F.col("o").eqNullSafe(F.col("n")), "changed"))
-    per_day = home.groupBy(F.col("label_day").alias("ods")).agg(F.count("*").alias("late_rows"))
-    return (j.withColumn("change", change).where(F.col("change").isNotNull())
-            .join(per_day, "ods", "left")
-            .select(F.lit(table).alias("table_name"), "ods", F.col("key").cast("bigint").alias("key_value"), "change",
-                    F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows")))
+    parts = []
+    for table in _logs(inst):
+        applied, late = with_late_rows(inst, table)
+        values = F.struct(*inst.other_columns(table))
+        old = inst.images(table).select("ods", inst.key_value(table).alias("key"), values.alias("o"))
+        new = backfilled_images(inst, table, applied).select("ods", "key", values.alias("n"))
+        change = (F.when(F.col("o").isNull(), "added").when(F.col("n").isNull(), "removed")
+                  .when(~F.col("o").eqNullSafe(F.col("n")), "changed"))
+        per_day = late.groupBy(F.col("label_day").alias("ods")).agg(F.count("*").alias("late_rows"))
+        parts.append(old.join(new, ["ods", "key"], "full_outer").withColumn("change", change).where("change is not null")
+                     .join(per_day, "ods", "left")
+                     .select(F.lit(table).alias("table_name"), "ods", F.col("key").cast("bigint").alias("key_value"), "change",
+                             F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows")))
+    return reduce(DataFrame.unionByName, parts)
