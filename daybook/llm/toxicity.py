@@ -173,10 +173,15 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def labelled_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Labelled documents to learn from: all but the fifth that is held out for testing."""
-    labels = read_table(spark, root, "labels").where("toxic is not null").select("doc_id", "toxic")
-    return docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id")
+def labelled_documents(spark: SparkSession, docs: DataFrame, root: str, most: int = 20_000) -> DataFrame:
+    """Labelled documents to learn from: about ``most``, at random, of all but the fifth held out for testing.
+
+    The sample is drawn from the labels alone. So its size is bounded however many labels
+    there are, and it goes to the documents, whose texts aren't shuffled.
+    """
+    labels = read_table(spark, root, "labels").where("toxic is not null").where(~held_out()).select("doc_id", "toxic")
+    share = min(1.0, most / max(1, labels.count()))
+    return docs.select("doc_id", "text").join(F.broadcast(labels.sample(share, seed=1)), "doc_id")
 
 
 def held_out():
