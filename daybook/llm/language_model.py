@@ -144,9 +144,7 @@ class Shard:
 
 
 def write_shard(folder: str, words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, discount: float) -> str:
-    """Write one shard; ``pairs`` are pairs of 32-bit hashes, sorted. Pairs that occur once are left to smoothing."""
-    kept = pair_counts > 1
-    pairs, pair_counts = pairs[kept], pair_counts[kept]
+    """Write one shard; ``pairs`` are pairs of 32-bit hashes, sorted. ``discount`` is below 1, so a pair seen once keeps a chance."""
     heads = words >> TAIL
     pointers = np.r_[np.searchsorted(pairs >> TAIL, heads), len(pairs)].astype(np.int64)
     # Words that share 32 bits share their followers, and so the count that these are a part of.

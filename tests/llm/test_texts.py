@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daybook.llm import language_model, personal_data, pieces, toxicity
@@ -118,5 +119,11 @@ def test_language_model_scores(spark, corpus):
     assert held and all(r.score > r.base_score for r in held)
 
 
+def test_language_model_keeps_pairs_seen_once(spark):
+    model = language_model.train(spark, spark.createDataFrame([("red fox",), ("blue hen",)], "text string"))
+    _, _, (seen, unseen) = model.score(*language_model.tokens(pa.array(["red fox", "red hen"])))
+    assert seen > unseen + 0.3
+
+
 def test_language_model_without_documents(spark, corpus):
     assert language_model.document_scores(spark, corpus([])).count() == 0
