@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from daybook.llm import language_model, personal_data, pieces, toxicity
 from daybook.llm.tokens import TextEncoder
@@ -125,5 +126,29 @@ def test_language_model_keeps_pairs_seen_once(spark):
     assert seen > unseen + 0.3
 
 
+def test_language_model_uses_two_words_of_context(spark):
+    model = language_model.train(spark, spark.createDataFrame([("red fox runs",), ("old fox sleeps",)] * 5, "text string"))
+    _, _, (seen, mixed) = model.score(*language_model.tokens(pa.array(["red fox runs", "red fox sleeps"])))
+    assert seen > mixed + 0.3
+
+
+def test_language_model_chances_add_up_in_any_number_of_shards(spark):
+    rnd = random.Random(8)
+    texts = [(" ".join(rnd.choices("abcdefgh", [20, 5, 4, 3, 2, 1, 1, 1], k=rnd.randint(0, 40))),) for _ in range(3000)]
+    df = spark.createDataFrame(texts, "text string")
+    one, many = language_model.train(spark, df), language_model.train(spark, df, rows_per_shard=150)
+    assert len(one.files) == 1 and len(many.files) > 10 and (one.tokens, one.words, one.once) == (many.tokens, many.words, many.once)
+    asked = language_model.tokens(pa.array([t for t, in texts[:200]] + ["a new b", ""]))
+    for a, b in zip(one.score(*asked), many.score(*asked), strict=True):
+        assert a == pytest.approx(b, rel=2e-3)
+    for start in ([], ["a"], ["h", "a"], ["new", "b"]):
+        # The chance of each next word, or of the end, is the score with it less the score without it.
+        codes = [xxhash.xxh64_intdigest(w) for w in start]
+        score = lambda *more: many.score(np.array([*codes, *more, language_model.END], np.uint64), np.array([len(codes) + len(more), 1]))[2][0]
+        known = score() if codes else 0.0
+        nexts = [*map(xxhash.xxh64_intdigest, "abcdefgh"), language_model.END, xxhash.xxh64_intdigest("unseen")]
+        assert sum(10 ** (score(w) - known) for w in nexts) == pytest.approx(1, abs=5e-3)
+
+
 def test_language_model_without_documents(spark, corpus):
     assert language_model.document_scores(spark, corpus([])).count() == 0
