@@ -37,13 +37,19 @@ def keep(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def file_store(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of an address as Spark writes it; Arrow knows ``s3a`` and ``s3n`` as ``s3``."""
+    scheme, mark, path = address.partition("://")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}{mark}{path}")
+
+
 def file_writer(folder: str, suffix: str):
-    """A new, uniquely named file in ``folder`` (any file system Arrow knows), and its address.
+    """A new, uniquely named file in ``folder``, and its address.
 
     A task that runs twice writes two files; only the address that the finished task
     returns is ever read.
     """
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = file_store(folder)
     store.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}.{suffix}"
     return store.open_output_stream(f"{path}/{name}"), f"{folder}/{name}"
@@ -51,7 +57,7 @@ def file_writer(folder: str, suffix: str):
 
 def file_buffer(address: str) -> pa.Buffer:
     """The content of a shared file: memory-mapped where it is local, else read."""
-    store, path = fs.FileSystem.from_uri(address)
+    store, path = file_store(address)
     if isinstance(store, fs.LocalFileSystem):
         return pa.memory_map(path).read_buffer()
     with store.open_input_file(path) as f:
