@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from daybook.llm import codebooks, repeated_lines, whitening
+from daybook.llm import codebooks, nearest, repeated_lines, whitening
 from daybook.llm.store import file_store
 from tests.llm.conftest import ODD
 
@@ -125,6 +125,20 @@ def test_nearest_entry_with_ties():
     assert (chosen == distances.argmin(1)).all() and (best == distances.min(1)).all()
 
 
+def test_bounds_spare_most_products_of_vectors_of_one_length():
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(20, 64))[rng.integers(0, 20, 20_000)] + rng.normal(size=(20_000, 64)) / 2
+    rows = np.floor(256 * rows / np.linalg.norm(rows, axis=1)[:, None]).astype(int)
+    rotation = np.linalg.svd(rows.T @ rows.astype(float))[0]
+    asked = nearest.Block(np.arange(200), rows[:200], rotation)
+    best = nearest.Best(np.full(200, np.iinfo(np.int64).min), 5)
+    count = sum(nearest.search(asked, nearest.Block(np.arange(i, i + 1000), rows[i : i + 1000], rotation), best) for i in range(0, 20_000, 1000))
+    scores = rows[:200] @ rows.T
+    scores[np.arange(200), np.arange(200)] = -(2**40)
+    assert (best.scores == -np.sort(-scores)[:, :5]).all()
+    assert count < 1.1 * 200 * 1000  # the first block, and next to nothing of the others
+
+
 def test_addresses_as_spark_writes_them():
     assert file_store("/tmp/x")[1] == "/tmp/x" and file_store("file:///tmp/x")[1] == "/tmp/x"
     assert file_store("s3a://shared/x?region=eu-west-1")[1] == "shared/x"
