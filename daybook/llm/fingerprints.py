@@ -1,7 +1,7 @@
 """Document fingerprints: weighted SimHash, and a search by permuted block tables.
 
-Every pair of neighbouring words is a term, weighted by its length in bytes, so that
-common short words count little. A term's 128 hash bits vote: a fingerprint bit is set
+Every pair of neighbouring words is a term, and so is the last word alone. Terms are weighted
+by their length in bytes, so that common short words count little. A term's 128 hash bits vote: a fingerprint bit is set
 when terms holding more than half of the text's weight have it set. Everything runs as
 built-in Spark expressions.
 """
@@ -101,9 +101,9 @@ def with_next(docs: DataFrame, order: str, text: str) -> DataFrame:
     last = F.max("range").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     firsts = firsts.select("id", F.coalesce(before, last).alias("range"))
     copies = docs.drop("range").join(F.broadcast(firsts), "id").select("id", "text", "range", F.lit(1).alias("copy"))
-    each = Window.partitionBy("range").orderBy("copy", F.desc("id"))
+    each = Window.partitionBy("range").orderBy("copy", F.desc("id"), "text")
     rows = docs.select("id", "text", "range", F.lit(0).alias("copy")).unionByName(copies)
-    rows = rows.select("*", F.lead("id").over(each).alias("next_id"),
+    rows = rows.select("*", F.row_number().over(each).alias("place"), F.lead("id").over(each).alias("next_id"),
                        F.coalesce(F.lead("text").over(each), F.lit("")).alias("next_text"))
     return rows.where("copy = 0").drop("copy")
 
@@ -111,7 +111,8 @@ def with_next(docs: DataFrame, order: str, text: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document and an edited copy, and look for near copies.
 
-    The edited copy has its second half replaced by the start of the next document.
+    The edited copy has its second half replaced by the start of the next document. Every
+    row is a document, also where rows repeat or share an id.
     ``near_documents`` counts, for documents whose id is divisible by 50, all other
     documents within 6 bits; it is null for the rest.
     """
@@ -119,22 +120,23 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     rows = with_next(docs, "doc_id", "text")
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
-    rows = rows.select("range", "id", "next_id", size.cast("long").alias("n_chars"), "text",
+    rows = rows.select("range", "place", "id", "next_id", size.cast("long").alias("n_chars"), "text",
                        F.concat(F.expr("substring(text, 1, char_length(text) - cast(floor(char_length(text) / 2) as int))"),
                                 F.substring(F.col("next_text"), F.lit(1), half)).alias("edited"))
     rows = rows.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    keys = ["range", "id", "next_id", "n_chars", "edited_sha256"]
+    keys = ["range", "place", "id", "next_id", "n_chars", "edited_sha256"]
     versions = rows.select(*keys, F.posexplode(F.array("text", "edited")).alias("version", "body"))
     prints = fingerprint(versions, [*keys, "version"], "body")
     pick = lambda h, v: F.max(F.when(F.col("version") == v, F.col(h)))
     both = prints.groupBy(*keys).agg(*[pick(h, 0).alias(h) for h in HALVES], *[pick(h, 1).alias(f"e_{h}") for h in HALVES])
-    both = keep(spark, both.drop("range"), "fingerprints")
+    both = keep(spark, both.drop("range", "place"), "fingerprints")
 
     groups = both.groupBy("hi", "lo").agg(F.count("*").alias("documents"))
     asked = both.where("id % 50 = 0").select("hi", "lo").distinct()
     found = within(asked, groups).join(groups, ["hi", "lo"]).groupBy("q_hi", "q_lo").agg((F.sum("documents") - 1).alias("near_documents"))
     found = found.select(F.col("q_hi").alias("hi"), F.col("q_lo").alias("lo"), "near_documents", F.lit(0).alias("rest"))
-    nexts = both.select(F.col("id").alias("next_id"), *[F.col(h).alias(f"n_{h}") for h in HALVES])
+    nexts = both.groupBy(F.col("id").alias("next_id")).agg(F.min(F.struct(*HALVES)).alias("n"))  # rows can share an id
+    nexts = nexts.select("next_id", *[F.col(f"n.{h}").alias(f"n_{h}") for h in HALVES])
     out = both.withColumn("rest", F.pmod("id", F.lit(50))).join(nexts, "next_id", "left").join(found, ["hi", "lo", "rest"], "left")
     edited = F.lower(F.concat(*[F.lpad(F.hex(f"e_{h}"), 16, "0") for h in HALVES]))
     return out.select(F.col("id").alias("doc_id"), "n_chars", "edited_sha256", hex_digits().alias("fingerprint"),

@@ -137,9 +137,10 @@ def near_links(prints: DataFrame, radius: int = 4, blocks: int = 6, crowd: int =
     chosen = [signed(sum(m)) for m in combinations(masks, blocks - radius)]
     tables = ", ".join(f"xxhash64({i}, fingerprint & {m}L)" for i, m in enumerate(chosen))
     rows = prints.selectExpr("id", "fingerprint", f"explode(array({tables})) as block")
-    rows = rows.selectExpr("*", "count(*) over (partition by block) as size").where("size > 1")
+    # Each of these blocks holds over ``crowd`` rows, so there are few enough of them to send around.
+    sizes = F.broadcast(keep(rows.sparkSession, rows.groupBy("block").agg(F.count("*").alias("size")).where(f"size > {crowd}"), "crowded-blocks"))
     slices = f"cast(ceil(size / {crowd}) as int)"
-    crowded = (rows.where(f"size > {crowd}").selectExpr("*", f"{slices} as n", f"pmod(hash(fingerprint), {slices}) as own")
+    crowded = (rows.join(sizes, "block").selectExpr("*", f"{slices} as n", f"pmod(hash(fingerprint), {slices}) as own")
                .selectExpr("id", "fingerprint", "block", "own", "explode(sequence(0, n - 1)) as other")
                .selectExpr("id", "fingerprint", "xxhash64(block, least(own, other), greatest(own, other)) as block").repartition("block"))
 
@@ -150,7 +151,8 @@ def near_links(prints: DataFrame, radius: int = 4, blocks: int = 6, crowd: int =
             to = ids[link_groups(block, codes.astype(np.int64).view(np.uint64), radius)]
             yield from pa.table({"a": ids[ids != to], "b": to[ids != to]}).to_batches()
 
-    return (rows.where(f"size <= {crowd}").select("id", "fingerprint", "block").mapInArrow(link, "a long, b long")
+    others = rows.join(sizes, "block", "left_anti").select("id", "fingerprint", "block").repartition("block")
+    return (others.mapInArrow(link, "a long, b long")
             .union(crowded.mapInArrow(link, "a long, b long")).distinct())
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from daybook.llm.store import keep, read_table
 from daybook.llm.tokens import encoder
 
-LENGTH, GROUP, ROUNDS = 4096, 20_000, 4
+LENGTH, GROUP = 4096, 20_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = f"{PIECES}, sequence_id long, offset long, final boolean"
 
@@ -61,13 +63,12 @@ def fewest(lengths: np.ndarray, size: int = LENGTH) -> int:
 
 
 def _pack_group(group: pd.DataFrame) -> pd.DataFrame:
-    last = bool(group["last"].iloc[0])
     bins, offsets = best_fit(group["length"].to_numpy())
     room = LENGTH - np.bincount(bins, group["length"].to_numpy())
     # A certified group only gives up its emptiest sequence, so that such rests can meet.
     again = room > 0 if len(room) > fewest(group["length"].to_numpy()) else np.arange(len(room)) == np.argmax(room)
     first = int(group["first"].iloc[0])
-    return group.assign(sequence_id=first + bins, offset=offsets, final=last | ~again[bins] | (room[bins] == 0)).drop(columns=["group", "first", "last"])
+    return group.assign(sequence_id=first + bins, offset=offsets, final=~again[bins]).drop(columns=["group", "first"])
 
 
 def pack(spark: SparkSession, pieces: DataFrame) -> DataFrame:
@@ -75,22 +76,19 @@ def pack(spark: SparkSession, pieces: DataFrame) -> DataFrame:
 
     A group holds about GROUP pieces, whatever their number, so no task grows with the
     input. Pieces are dealt by their columns' hash; equal rows are packed like any others.
+    Rounds go on until one group holds all that is left, or a round saves no sequence.
     """
-    done = None
-    left = pieces
-    for turn in range(ROUNDS):
-        count = left.count()
-        groups = -(-count // GROUP) or 1
-        last = turn == ROUNDS - 1 or groups == 1
+    done, left, open_ = [], pieces, None
+    for turn in count():
+        groups = -(-left.count() // GROUP) or 1
         dealt = left.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)))
-        dealt = dealt.withColumn("first", (F.col("group") * ROUNDS + turn) * (1 << 32)).withColumn("last", F.lit(last))
+        dealt = dealt.withColumn("first", (F.lit(turn << 24) + F.col("group")) * (1 << 24))
         packed = keep(spark, dealt.groupBy("group").applyInPandas(_pack_group, PLACES), "packed")
-        final = packed.where("final").drop("final")
-        done = final if done is None else done.unionByName(final)
+        if groups == 1 or open_ is not None and packed.where("offset = 0").count() >= open_:
+            return reduce(DataFrame.unionByName, [*done, packed]).drop("final")
+        done.append(packed.where("final"))
         left = packed.where("not final").select(*pieces.columns)
-        if last:
-            break
-    return done
+        open_ = packed.where("not final and offset = 0").count()
 
 
 def cut(docs: DataFrame, tokenizer: str, end: int = 1) -> DataFrame:

@@ -1,7 +1,7 @@
 """Personal data in texts, found by expanding from anchors.
 
 One Aho-Corasick pass finds the characters and cue words that personal data can't do
-without: at-signs, plus signs, digits, ``://`` and names of credentials. From each anchor
+without: at-signs, plus signs, digits, ``://``, names of credentials and words for accounts. From each anchor
 a small parser finds the boundaries and checks the value. Texts without anchors, which
 are most, cost only that pass.
 """
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm.store import read_table
 
-#: In the order in which spans are listed; the last two are found beside the basic four.
-KINDS = ("email", "ip", "card", "phone", "login", "secret")
+#: In the order in which spans are listed; the last three are found beside the basic four.
+KINDS = ("email", "ip", "card", "phone", "login", "secret", "account")
 BASIC = KINDS[:4]
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -32,6 +32,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/?#@:]+:[^\s/?#@]+)@")
 #: What follows the name of a credential: an assignment of 16 or more letters and digits.
 SECRET = re.compile(r"""["']?\s?[=:]\s?["']?((?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{16,})""")
+#: What follows a word for an account: an international number in groups, or six or more digits.
+IBAN = re.compile(r"(?:[\s:=#]|is)*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"(?i)\s?(?:no\b|nr\b|number|#)[\s.:=#]*([0-9](?:[ -]?[0-9]){5,19})(?![A-Za-z0-9])")
 CREDENTIALS = ("token", "secret", "password", "passwd", "api_key", "apikey", "access_key")
 
 
@@ -40,9 +43,10 @@ def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for mark, kind in {"@": "email", "+": "phone", "://": "login", **dict.fromkeys("0123456789", "digit")}.items():
         found.add_word(mark, kind)
-    for name in CREDENTIALS:
-        for written in (name, name.upper(), name.capitalize()):
-            found.add_word(written, "secret")
+    for kind, names in {"secret": CREDENTIALS, "account": ("iban", "account", "acct")}.items():
+        for name in names:
+            for written in (name, name.upper(), name.capitalize()):
+                found.add_word(written, kind)
     found.make_automaton()
     return found
 
@@ -53,6 +57,12 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def iban(number: str) -> bool:
+    """Whether an international account number has the right check digits: with its start moved to the end and letters as numbers, it leaves 1 when divided by 97."""
+    number = number.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+
 def find(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of all personal data, by kind and start, in code points.
 
@@ -87,6 +97,16 @@ def find(text: str) -> list[tuple[str, int, int]]:
             take("login", match, match.start(1), group=1)
         elif anchor == "secret" and at >= end["secret"] and (match := SECRET.match(text, at + 1)):
             take("secret", match, match.start(1), group=1)
+        elif anchor == "account" and at >= end["account"]:
+            if match := ACCOUNT.match(text, at + 1):
+                take("account", match, match.start(1), group=1)
+            elif match := IBAN.match(text, at + 1):
+                number = match[1]
+                while " " in number and not iban(number):  # a word in capitals can follow
+                    number = number.rpartition(" ")[0]
+                if iban(number):
+                    end["account"] = match.start(1) + len(number)
+                    spans.append(("account", match.start(1), end["account"]))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

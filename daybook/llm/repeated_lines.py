@@ -168,7 +168,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least: int = 3, sh
 
     found = keep(spark, docs.mapInArrow(suspects, "doc_id long, line binary"), "suspected-lines")
     repeated = found.groupBy("line").agg(F.count("*").alias("rows"), F.max("doc_id").alias("keeper")).where(F.col("rows") >= least)
-    others = found.join(repeated, "line").where("not doc_id <=> keeper")
+    repeated = keep(spark, repeated, "repeated-lines")
+    # Fewer than a thousand lines can each hold a thousandth of all rows, so these are always few enough to send around.
+    common = F.broadcast(repeated.where(F.col("rows") * 1000 > found.count()))
+    others = found.join(common, "line").union(found.join(common, "line", "left_anti").join(repeated, "line")).where("not doc_id <=> keeper")
     drops = keep(spark, others.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("lines")), "dropped-lines")
     joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("id")), "left").select("doc_id", "text", "lines")
     return joined.mapInArrow(rest, "doc_id long, text string, n_lines long, n_dropped long")

@@ -13,6 +13,7 @@ from daybook.session import run_dir
 
 
 LIBRARY = str(Path(__file__).parents[2])
+BATCH, ROWS, USUAL = "spark.sql.execution.arrow.maxRecordsPerBatch", "2000", "10000"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -20,7 +21,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Python workers are told where this library lies, which is enough on one machine or
     with a shared installation; elsewhere, install it or ship it with ``--py-files``.
+    Unless the session says otherwise, texts go to them in batches of ROWS rows, as Spark's
+    USUAL number of whole texts takes hundreds of megabytes in every worker.
     """
+    if spark.conf.get(BATCH) == USUAL:
+        spark.conf.set(BATCH, ROWS)
     paths = spark.sparkContext.environment
     if LIBRARY not in paths.get("PYTHONPATH", "").split(":"):
         paths["PYTHONPATH"] = ":".join(filter(None, [paths.get("PYTHONPATH"), LIBRARY]))

@@ -12,19 +12,27 @@ from tokenizers import Tokenizer
 SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[^{SPACE}]+")
 BEFORE_WORD = re.compile(f"(?= [^{SPACE}])")
-LONGEST, MOST = 40, 1_000_000
+LONGEST, MOST = 40, 150_000
+#: Signs after a word that are encoded by themselves.
+MARKS = (",", ".")
 
 
 class Remembered(dict):
-    """Ids by word, filled on demand; forgets everything when it holds MOST words."""
+    """Ids by word, filled on demand. When it holds MOST words they become the old ones, and the old ones not used since are forgotten.
+
+    Both halves together take about 30 MB.
+    """
 
     def __init__(self, encode):
-        self.encode = encode
+        self.encode, self.old = encode, {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if len(word) <= LONGEST:
+        ids = self.old.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        if len(word) <= LONGEST and not (word[-1:] in MARKS and word[:-1].isalpha()):
             if len(self) >= MOST:
+                self.old = self.copy()
                 self.clear()
             self[word] = ids
         return ids
@@ -36,13 +44,17 @@ class TextEncoder:
 
     Neither kind of tokenizer supported here joins text across the start of a word: one
     drops white space, the other keeps a single space with the word that follows. So words
-    are encoded once, by the tokenizer, and texts are put together from them. Strings of
-    special tokens are ordinary text.
+    are encoded once, by the tokenizer, and texts are put together from them.
+
+    Added tokens such as an end mark are recognised in texts, as the tokenizer does by
+    default. With ``plain``, special ones are ordinary text, so that nobody can write them.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.content and not (plain and t.special)]
+        self.added, self.starts = re.compile("|".join(map(re.escape, added)) or "(?!)", re.IGNORECASE), {c for t in added for c in (t[0].lower(), t[0].upper())}
         self.model = self.tokenizer.model
         self.keeps_space = self.whole(" a") != self.whole("a")
         self.folds_case = self.whole("A") == self.whole("a")
@@ -56,7 +68,7 @@ class TextEncoder:
 
     def word(self, word: str) -> bytes:
         """Ids of a word, with the space before it if the tokenizer keeps spaces."""
-        if word[-1:] in (",", ".") and word.lower()[:-1].isalpha():
+        if word[-1:] in MARKS and word.lower()[:-1].isalpha():
             return self.words[word[:-1]] + self.marks[word[-1]]
         if word.isascii() and word.isalpha():
             if self.folds_case and not word.islower():
@@ -65,6 +77,8 @@ class TextEncoder:
         return self.whole(" " + word if self.keeps_space else word)
 
     def __call__(self, text: str) -> bytes:
+        if any(c in text for c in self.starts) and self.added.search(text):
+            return self.whole(text)
         if not self.keeps_space:
             return b"".join(map(self.words.__getitem__, text.split() if text.isascii() and text.isprintable() else WORDS.findall(text)))
         if "  " in text:
@@ -75,7 +89,7 @@ class TextEncoder:
         return self.firsts[first] + b"".join(map(self.words.__getitem__, rest))
 
 
-@functools.cache
-def encoder(path: str) -> TextEncoder:
-    """One encoder for each file and Python process, shared by all tasks that run there."""
-    return TextEncoder(path)
+@functools.lru_cache(1)
+def encoder(path: str, plain: bool = False) -> TextEncoder:
+    """The encoder that was last used in this Python process, shared by all tasks that run there."""
+    return TextEncoder(path, plain)

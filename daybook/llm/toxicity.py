@@ -16,7 +16,7 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.store import keep, read_table
@@ -88,17 +88,17 @@ def terms(words: list[str]) -> set[str]:
     return different | {f"{w[:n]}*" for w in different for n in (4, 5, 6) if len(w) >= n}
 
 
-def learn(labelled: DataFrame, most: int = 20_000, candidates: int = 400) -> Lexicon:
-    """A lexicon from ``text, toxic`` rows, using a random sample of about ``most`` of them if there are more.
+def learn(labelled: DataFrame, most: int = 20_000) -> Lexicon:
+    """A lexicon from ``text, toxic`` rows, using about ``most`` of them, chosen by their texts' hashes, if there are more.
 
-    Words and stems that are clearly more frequent in toxic texts are candidates. Logistic
+    All words and stems that are clearly more frequent in toxic texts are candidates. Logistic
     regression on their rates gives weights, and those that add to toxicity are kept. A
     candidate's neighbours make an exception phrase when nearly all texts with the phrase
     are clean. Rows without a label or text are left out; without both classes nothing is toxic.
     """
     labelled = labelled.where("toxic is not null and text is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, most / max(1, labelled.count()))
-    sample = keep(labelled.sparkSession, labelled.sample(share, seed=1), "labelled")
+    sample = keep(labelled.sparkSession, labelled.where(chosen("text", share)), "labelled")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
@@ -107,12 +107,12 @@ def learn(labelled: DataFrame, most: int = 20_000, candidates: int = 400) -> Lex
         F.sum("t").alias("t"), F.sum("c").alias("c")).where("t >= 5")
     overall = f"((t + c) / {toxic + clean})"
     clear = counts.withColumn("clear", F.expr(f"(t / {toxic} - c / {clean}) / sqrt({overall} * (1 - {overall}) * {1 / toxic + 1 / clean} + 1e-12)"))
-    chosen = [r["word"] for r in clear.where("clear > 4").orderBy(F.desc("clear"), "word").limit(candidates).collect()]
-    if not chosen:
+    found = [r["word"] for r in clear.where("clear > 4").orderBy(F.desc("clear"), "word").collect()]
+    if not found:
         return Lexicon({})
 
-    finder = Lexicon(dict.fromkeys(chosen, 1.0))
-    index = {w: i for i, w in enumerate(chosen)}
+    finder = Lexicon(dict.fromkeys(found, 1.0))
+    index = {w: i for i, w in enumerate(found)}
 
     def features(texts: pd.Series) -> pd.DataFrame:
         rows = []
@@ -128,12 +128,10 @@ def learn(labelled: DataFrame, most: int = 20_000, candidates: int = 400) -> Lex
     near = seen.select("toxic", F.explode("near").alias("phrase")).groupBy("phrase").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
     exceptions = frozenset(r["phrase"] for r in near.where("n >= 10 and t <= 0.02 * n").collect())
     rows = seen.select("toxic", "words", "at", "hits").collect()
-    x = np.zeros((len(rows), len(chosen)), np.float32)
-    for row, r in zip(x, rows):
-        row[r["at"]] = rate(np.array(r["hits"], np.float32), r["words"])
-    y = np.array([r["toxic"] for r in rows], np.float32)
-    weights, offset = _fit(x, y)
-    return Lexicon({w: float(v) for w, v in zip(chosen, weights) if v > 0.05}, exceptions, offset)
+    hits = [(i, at, rate(n, r["words"])) for i, r in enumerate(rows) for at, n in zip(r["at"], r["hits"])]
+    row, column, x = (np.array(part) for part in zip(*hits))
+    weights, offset = _fit(row, column, x, len(found), np.array([r["toxic"] for r in rows], float))
+    return Lexicon({w: float(v) for w, v in zip(found, weights) if v > 0.05}, exceptions, offset)
 
 
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,14 +143,14 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(w, counts[1][w], counts[0][w]) for w in counts[0] | counts[1]], columns=["word", "t", "c"])
 
 
-def _fit(x: np.ndarray, y: np.ndarray, steps: int = 400, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Non-negative logistic regression by accelerated gradient steps."""
-    weights, offset = np.zeros(x.shape[1], np.float32), float(np.log(y.mean() / (1 - y.mean())))
-    pace = 4.0 / (float((x**2).sum(1).mean()) + 1.0)
+def _fit(row: np.ndarray, column: np.ndarray, x: np.ndarray, columns: int, y: np.ndarray, steps: int = 400, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Non-negative logistic regression by accelerated gradient steps, over the features that aren't zero."""
+    weights, offset = np.zeros(columns), float(np.log(y.mean() / (1 - y.mean())))
+    pace = 4.0 / (float((x**2).sum()) / len(y) + 1.0)
     ahead, ahead_offset = weights, offset
     for step in range(steps):
-        error = 1 / (1 + np.exp(-(x @ ahead + ahead_offset))) - y
-        new = np.maximum(0, ahead - pace * (x.T @ error / len(y) + ridge * ahead))
+        error = 1 / (1 + np.exp(-(np.bincount(row, x * ahead[column], len(y)) + ahead_offset))) - y
+        new = np.maximum(0, ahead - pace * (np.bincount(column, x * error[row], columns) / len(y) + ridge * ahead))
         new_offset = ahead_offset - pace * float(error.mean())
         push = step / (step + 3)
         ahead, ahead_offset = new + push * (new - weights), new_offset + push * (new_offset - offset)
@@ -160,28 +158,32 @@ def _fit(x: np.ndarray, y: np.ndarray, steps: int = 400, ridge: float = 1e-3) ->
     return weights, offset
 
 
-def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on)."""
+def chosen(column: str, share: float) -> Column:
+    """About this share of all rows, the same ones however the rows are spread over files."""
+    return F.pmod(F.xxhash64(F.lit(1), column), F.lit(1_000_000)) < round(share * 1_000_000)
+
+
+def scores(text: str, lexicon: Lexicon) -> Column:
+    """The toxicity of the texts in a column, from 0 to 1; from 0.5 on they are likely toxic."""
     weights, exceptions, offset = lexicon.weights, lexicon.exceptions, lexicon.offset
 
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = Lexicon(weights, exceptions, offset)
         for texts in batches:
             yield texts.map(own.score).astype(float)
 
-    scored = docs.withColumn("score", F.pandas_udf(scores, "double")("text"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return F.pandas_udf(each, "double")(text)
 
 
 def labelled_documents(spark: SparkSession, docs: DataFrame, root: str, most: int = 20_000) -> DataFrame:
-    """Labelled documents to learn from: about ``most``, at random, of all but the fifth held out for testing.
+    """Labelled documents to learn from: about ``most`` of all but the fifth held out for testing.
 
     The sample is drawn from the labels alone. So its size is bounded however many labels
     there are, and it goes to the documents, whose texts aren't shuffled.
     """
     labels = read_table(spark, root, "labels").where("toxic is not null").where(~held_out()).select("doc_id", "toxic")
     share = min(1.0, most / max(1, labels.count()))
-    return docs.select("doc_id", "text").join(F.broadcast(labels.sample(share, seed=1)), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(labels.where(chosen("doc_id", share))), "doc_id")
 
 
 def held_out():
@@ -192,4 +194,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document, and whether its label was kept from learning."""
     docs = read_table(spark, root, "documents")
     lexicon = learn(labelled_documents(spark, docs, root))
-    return score(docs.select("doc_id", held_out().alias("held_out"), "text"), lexicon).drop("text")
+    scored = docs.select("doc_id", held_out().alias("held_out"), scores("text", lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -50,12 +50,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.unionByName(family).where("a <> b and a <> '' and b <> ''").groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
-def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame, steps: int = 12, damping: float = 0.85) -> DataFrame:
+def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame, tolerance: float = 0.01, damping: float = 0.85) -> DataFrame:
     """``host, trust, distrust`` from ``seeds`` (``host, trust, distrust``, each adding up to 1).
 
     In every step a host passes on its trust along its edges and its distrust against them,
-    in proportion to their weights, and the seeds get their share back. The share that is
-    still on its way after ``steps`` steps is below ``damping ** steps``.
+    in proportion to their weights, and the seeds get their share back. This goes on until
+    four more steps reach no new host and change no host's trust or distrust by more than
+    the share ``tolerance``.
     """
     out = edges.groupBy("a").agg(F.sum("weight").alias("all_out"))
     into = edges.groupBy("b").agg(F.sum("weight").alias("all_in"))
@@ -66,12 +67,16 @@ def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame, steps: int =
     moves = keep(spark, moves, "host-edges")
     start = seeds.selectExpr("host", f"trust * {1 - damping} as trust", f"distrust * {1 - damping} as distrust")
     now = start = keep(spark, start, "host-seeds")
-    for step in range(1, steps + 1):
-        passed = now.join(moves, now.host == moves["from"]).selectExpr(
-            "to as host", f"trust * trust_share * {damping} as trust", f"distrust * distrust_share * {damping} as distrust")
-        now = passed.union(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if step % 4 == 0:
-            now = keep(spark, now, "host-trust")
+    moving = True
+    while moving:
+        before = now.selectExpr("host", "trust as old_trust", "distrust as old_distrust")
+        for _ in range(4):
+            passed = now.join(moves, now.host == moves["from"]).selectExpr(
+                "to as host", f"trust * trust_share * {damping} as trust", f"distrust * distrust_share * {damping} as distrust")
+            now = passed.union(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        now = keep(spark, now, "host-trust")
+        change = lambda kind: f"abs({kind} - coalesce(old_{kind}, 0)) > {tolerance} * {kind}"
+        moving = not now.join(before, "host", "left").where(f"{change('trust')} or {change('distrust')}").isEmpty()
     return now
 
 

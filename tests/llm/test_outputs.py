@@ -6,6 +6,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.llm import nearest, packing, token_files, url_filter
 from daybook.llm.tokens import encoder
@@ -107,10 +108,47 @@ def test_pages_follow_the_longest_rule_then_trust(spark, corpus):
     assert rows[6] == rows[7] == ("", "", None, "allow") and rows[10][3] == "allow"
 
 
+def test_trust_reaches_the_end_of_a_long_chain(spark, corpus):
+    hosts = [f"h{i}.net" for i in range(20)] + ["x.com"]
+    pages = [(i, f"http://{h}/", f'<a href="https://{then}/">') for i, (h, then) in enumerate(zip(hosts, hosts[1:]))] + [(20, "http://x.com/de/", None)]
+    rows = url_filter.page_verdicts(spark, corpus([], pages=(pages, "page_id long, url string, html string"))).collect()
+    assert {r.verdict for r in rows} == {"block"}
+
+
+def test_spread_trust_equals_repeated_multiplication(spark):
+    rng = np.random.default_rng(7)
+    weights = rng.integers(0, 3, (8, 8)) * (1 - np.eye(8, dtype=int)) + np.roll(np.eye(8, dtype=int), 1, axis=1)
+    edges = spark.createDataFrame([(str(a), str(b), int(weights[a, b])) for a, b in zip(*np.nonzero(weights))], "a string, b string, weight long")
+    seeds = spark.createDataFrame([("0", 0.5, 0.0), ("1", 0.5, 0.0), ("5", 0.0, 1.0)], "host string, trust double, distrust double")
+    found = {r.host: (r.trust, r.distrust) for r in url_filter.spread(spark, edges, seeds, tolerance=1e-6).collect()}
+    out, back = weights / weights.sum(1, keepdims=True), (weights / weights.sum(0)).T
+    for kind, (share, start) in enumerate(((out, [.5, .5, 0, 0, 0, 0, 0, 0]), (back, [0, 0, 0, 0, 0, 1, 0, 0]))):
+        want = 0.15 * np.linalg.solve(np.eye(8) - 0.85 * share.T, start)
+        assert [found[str(i)][kind] for i in range(8)] == pytest.approx(want, rel=1e-4)
+
+
 def test_no_pages(spark, corpus):
     assert url_filter.page_verdicts(spark, corpus([], pages=([], "page_id long, url string, html string"))).count() == 0
 
 
+def test_toxic_documents_go_whatever_other_columns_hold(spark, corpus):
+    import corpus_pipeline
+    texts = ["a snarler and a grumbler" if i % 2 else f"text {i} about trees" for i in range(100)]  # made up for the test
+    root = corpus(texts, [(i, None, i % 2) for i in range(100)])
+    docs = spark.read.parquet(f"{root}/documents.parquet").withColumn("predicted", F.lit("mine"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, root)
+    assert kept.columns == docs.columns and {(r.doc_id % 2, r.score, r.predicted) for r in kept.collect()} == {(0, "x", "mine")}
+
+
+def test_stages_with_repeated_rows_and_without_ids(spark, corpus):
+    import corpus_pipeline
+    root = corpus([])
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in ((None, "one two"), (None, None), (3, "one two"), (3, "one two"), (4, "one two"))],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    counts = [stage(spark, docs, root).count() for _, stage in corpus_pipeline.STAGES]
+    assert counts == [5, 4, 5, 5]
+
+
 def test_pipeline_packs_what_it_keeps(spark, corpus):
     import corpus_pipeline
     rows = corpus_pipeline.run(spark, corpus(ODD)).toPandas()

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
-from daybook.llm import language_model, personal_data, pieces, toxicity
+from daybook.llm import language_model, personal_data, pieces, tokens, toxicity
 from daybook.llm.tokens import TextEncoder
 from tests.llm.conftest import ODD
 
@@ -26,9 +27,19 @@ def odd_texts(count: int) -> list[str]:
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_give_the_tokenizers_ids(file):
-    encode = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
+    encode, plain, library = TextEncoder(path), TextEncoder(path, plain=True), Tokenizer.from_file(path)
     for text in odd_texts(3000):
-        assert encode(text) == encode.whole(text)
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    library.encode_special_tokens = True
+    for text in odd_texts(300):
+        assert np.frombuffer(plain(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST", 2)
+    encode = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert all(encode(t) == encode.whole(t) for t in ["one two three four one", "two, One. four", "one"] * 3)
 
 
 def test_pieces_are_the_best_cut_and_decode_exactly():
@@ -72,6 +83,14 @@ def test_credentials_are_found_and_redacted():
     assert personal_data.redact(None) is None and personal_data.redact("") == ""
 
 
+def test_account_numbers_need_a_cue_and_right_check_digits():
+    # Made up for the test; the international numbers are common examples.
+    found = lambda text: [text[a:b] for kind, a, b in personal_data.find(text) if kind == "account"]
+    assert found("IBAN: GB82 WEST 1234 5698 7654 32 PLEASE") == ["GB82 WEST 1234 5698 7654 32"]
+    assert found("iban DE89370400440532013000, account no. 12345678 and acct #9876-5432") == ["DE89370400440532013000", "12345678", "9876-5432"]
+    assert found("IBAN GB83 WEST 1234 5698 7654 32; on account of 12345678; account 5") == []
+
+
 def test_documents_with_odd_texts_have_no_personal_data(spark, corpus):
     rows = personal_data.document_personal_data(spark, corpus(ODD)).collect()
     assert len(rows) == len(ODD) and {r.spans for r in rows} == {""}
@@ -94,6 +113,13 @@ def test_toxicity_learned_from_labels_holds_on_others(spark, corpus):
     assert all(r.predicted == 0 for r in rows if r.doc_id >= 400)
 
 
+def test_lexicon_takes_every_clear_word(spark):
+    insults = [f"bad{chr(97 + i // 26)}{chr(97 + i % 26)}x" for i in range(600)]  # made up for the test
+    rows = [(" ".join([f"word{i % 50}", *(insults[i % 300 :: 300] if i < 6000 else [])]), int(i < 6000)) for i in range(12_000)]
+    lexicon = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {*insults} <= {*lexicon.weights}
+
+
 def test_toxicity_without_labels(spark, corpus):
     assert {r.predicted for r in toxicity.document_toxicity(spark, corpus(ODD)).collect()} == {0}
 
