@@ -15,21 +15,28 @@ from daybook.llm.store import keep, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents that a lexicon learned from the table ``labels`` doesn't find toxic. Null and empty texts stay."""
     lexicon = toxicity.learn(toxicity.labelled_documents(spark, docs, root))
-    return toxicity.score(docs, lexicon).where("predicted = 0").select(docs.columns)
+    return docs.where(toxicity.scores("text", lexicon) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Of each group of near duplicates, the document with the smallest id.
+
+    Texts without words are duplicates of each other. Rows that share an id stay or go together, and rows without one stay.
+    """
     found = near_duplicates.near_duplicates(spark, docs)
     others = found.where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents with personal data replaced by its kind. All rows stay; null texts stay null."""
     return personal_data.redact_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Every document's pieces with their places in the training sequences; repeated rows are packed again."""
     return packing.pack_documents(spark, docs)
 
 
