@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from daybook.plans.installation import Installation
 from daybook.session import build_session
 
 
@@ -23,6 +24,24 @@ def spark():
     s.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def parsed_once():
+    """Tests that read the same folder share its parsed tables, as writing them takes most of the time."""
+    persist, written = Installation.persist, {}
+
+    def shared(self, df, label):
+        if self.inputs.given or self._cdc is not None or self._batch is not None or not self.materialize:
+            return persist(self, df, label)
+        key = self.inputs.root, label
+        if key not in written:
+            written[key] = persist(self, df, label)
+        return written[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Installation, "persist", shared)
+        yield
+
+
 @pytest.fixture(scope="session")
 def small():
     return data_dir("sf0.001")

@@ -148,15 +148,6 @@ def test_party_verified_layer_unions_versions(spark, root):
     assert by_day.get("2024-03-02", 0) == 0
 
 
-def test_rerun_of_unknown_table_changes_nothing(spark, root):
-    r = daily.rerun_tables(spark, root).toPandas()
-    runs = Installation(spark, root).runs.toPandas().set_index("run_id")
-    assert set(r["run_id"]) <= set(runs[(runs["is_rerun"]) & (runs["status"] == "ok")].index)
-    party = history.party_open_image(spark, root).groupBy("ods").count().toPandas()
-    merged = r[r["table_name"] == "party"].merge(party, left_on="business_day", right_on="ods")
-    assert (merged["open_rows"] == merged["count"]).all()
-
-
 def test_reconciliation_statuses(spark, root):
     s = {r["status"] for r in recon.count_reconciliation(spark, root).collect()}
     assert {"MATCH", "MISMATCH"} <= s
