@@ -79,6 +79,8 @@ class TextEncoder:
     def __call__(self, text: str) -> bytes:
         if any(c in text for c in self.starts) and self.added.search(text):
             return self.whole(text)
+        if self.folds_case and text.isascii():
+            text = text.lower()  # so that each word is remembered in one form only
         if not self.keeps_space:
             return b"".join(map(self.words.__getitem__, text.split() if text.isascii() and text.isprintable() else WORDS.findall(text)))
         if "  " in text:
