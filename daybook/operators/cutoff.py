@@ -7,21 +7,27 @@ carried to the next business day and labelled again there, repeatedly, until the
 day of the calendar, after which it stays ``deferred``. A day without a marker labels
 its own rows and the rows carried into it ``no_marker`` and carries nothing further.
 
-Instead of iterating day by day over the data, the small marker table is turned into an
-*interval table*: for every table and start day, the pieces of the time line that end
-in each label on each day. Each row then needs one equi-join on ``(table_name,
-business_day)`` with a range condition on its time. The interval table holds at most
-``3 x days x days`` rows per table and depends only on the markers, which do not grow
-with the landed data, so it is broadcast.
+Instead of iterating day by day over the data, the markers are turned into a *day
+table* with one row per table and calendar day. A row of the data looks up its business
+day there, which settles all rows but the carried ones; those look up the date of their
+time, which lists the steps that lead to the day where they stop. The day table grows
+with the days, not with the landed data, so it is broadcast.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LABELS = ("current", "late", "deferred", "no_marker")
-UNTIMED = "/untimed"
+ONE_DAY = timedelta(days=1)
+NO_WINDOW = (None, None)
+DAY_TABLE = """table_name string, day date, previous_cutoff timestamp_ntz, cutoff timestamp_ntz,
+    stop_day date, stop_label string, first_day date, last_day date,
+    steps array<struct<first_start: date, last_start: date, after: timestamp_ntz, until: timestamp_ntz,
+                       day: date, late_until: timestamp_ntz>>"""
 
 
 def markers_from_table(eod_markers: DataFrame, feed: str | None = None) -> DataFrame:
@@ -57,69 +63,85 @@ def calendar(markers: DataFrame, last_day=None) -> DataFrame:
             .select("table_name", F.explode(F.sequence("lo", "hi")).alias("business_day")))
 
 
-def intervals(markers: DataFrame, last_day=None) -> DataFrame:
-    """Interval table: ``table_name, start_day, lo, hi, label, label_day``.
+def _steps(marked: list) -> list:
+    """The days at which carried rows stop: ``(first_start, last_start, after, until, day, late_until)``.
 
-    A row of ``start_day`` with time ``ts`` gets the label of the interval with
-    ``lo < ts <= hi`` (null bounds are open).
+    ``marked`` holds ``(day, previous_cutoff, cutoff)`` in order. A row that starts from
+    ``first_start`` to ``last_start`` with ``after < ts <= until`` stops at ``day``. Every day
+    closes at most one step: it is the latest highest cut-off that such rows pass on their way.
+    """
+    out, open_days = [], []
+    for day, previous, cutoff in marked:
+        reach = cutoff if previous is None else max(previous, cutoff)
+        while open_days and open_days[-1][1] <= reach:
+            passed, after = open_days.pop()
+            first = open_days[-1][0] + ONE_DAY if open_days else marked[0][0]
+            if after < reach:
+                out.append((first, passed, after, reach, day, previous))
+        open_days.append((day, reach))
+    return out
+
+
+def day_table(markers: DataFrame, last_day=None) -> DataFrame:
+    """One row per table and day from its first to its last marker (or ``last_day``).
+
+    Holds the day's window, the day at which rows carried from it stop at the latest
+    (``stop_day``: the next one without a marker, else the last), and in ``steps`` where
+    carried rows with a time on that date stop before. The markers, one small row per
+    table and day, are collected for this.
     """
-    cal = calendar(markers, last_day)
-    cal = (cal.join(markers, ["table_name", "business_day"], "left")
-           .withColumn("has", F.col("cutoff").isNotNull()))
-    s = cal.select("table_name", F.col("business_day").alias("start_day"))
-    k = cal.select("table_name", F.col("business_day").alias("day"), "has",
-                   F.col("previous_cutoff").alias("prev"), F.col("cutoff").alias("cut"))
-    last = cal.groupBy("table_name").agg(F.max("business_day").alias("last_day"))
-    pairs = s.join(k, "table_name").where(F.col("day") >= F.col("start_day")).join(last, "table_name")
-    w = (Window.partitionBy("table_name", "start_day").orderBy("day")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    reach = F.greatest(F.col("prev"), F.col("cut"))
-    pairs = pairs.select("*", F.max(reach).over(w).alias("m"),
-                         F.min(F.col("has").cast("int")).over(w).alias("all_marked"))
-    pairs = pairs.where(F.col("all_marked").isNull() | (F.col("all_marked") == 1))
-    m, prev, cut = F.col("m"), F.col("prev"), F.col("cut")
-    lo_cur = F.greatest(m, prev)
-    pieces = F.array(
-        F.when(~F.col("has"), F.struct(m.alias("lo"), F.lit(None).cast("timestamp_ntz").alias("hi"),
-                                       F.lit("no_marker").alias("label"))),
-        F.when(F.col("has") & prev.isNotNull() & (m.isNull() | (prev > m)),
-               F.struct(m.alias("lo"), prev.alias("hi"), F.lit("late").alias("label"))),
-        F.when(F.col("has") & (lo_cur.isNull() | (cut > lo_cur)),
-               F.struct(lo_cur.alias("lo"), cut.alias("hi"), F.lit("current").alias("label"))),
-        F.when(F.col("has") & (F.col("day") == F.col("last_day")),
-               F.struct(F.greatest(m, prev, cut).alias("lo"), F.lit(None).cast("timestamp_ntz").alias("hi"),
-                        F.lit("deferred").alias("label"))),
-        # Rows without a time stay on their own day: late there, or no_marker without one.
-        F.when(F.col("day") == F.col("start_day"),
-               F.struct(F.lit(None).cast("timestamp_ntz").alias("lo"), F.lit(None).cast("timestamp_ntz").alias("hi"),
-                        F.concat(F.when(F.col("has"), F.lit("late")).otherwise(F.lit("no_marker")),
-                                 F.lit(UNTIMED)).alias("label"))),
-    )
-    return (pairs.select("table_name", "start_day", F.col("day").alias("label_day"),
-                         F.explode(F.array_compact(pieces)).alias("p"))
-            .select("table_name", "start_day", "p.lo", "p.hi", "p.label", "label_day"))
-
-
-def label_rows(rows: DataFrame, ivals: DataFrame, ts_col: str = "event_ts") -> DataFrame:
+    tables: dict[str, dict] = {}
+    for r in markers.select("table_name", "business_day", "previous_cutoff", "cutoff").collect():
+        tables.setdefault(r[0], {})[r[1]] = (r[2], r[3])
+    out = []
+    for table, windows in tables.items():
+        first, last = min(windows), max(windows)
+        last = max(last, last_day or last)
+        days = [first + ONE_DAY * i for i in range((last - first).days + 1)]
+        steps: dict = {d: [] for d in days}
+        for step in _steps([(d, *windows[d]) for d in days if windows.get(d, NO_WINDOW)[1] is not None]):
+            day, end = (min(max(t.date(), first), last) for t in step[2:4])
+            while day <= end:
+                steps[day].append(step)
+                day += ONE_DAY
+        stop, stop_label = last, "deferred"
+        for day in reversed(days):
+            previous, cutoff = windows.get(day, NO_WINDOW)
+            if cutoff is None:
+                stop, stop_label = day, "no_marker"
+            out.append((table, day, previous, cutoff, stop, stop_label, first, last, steps[day]))
+    return markers.sparkSession.createDataFrame(out, DAY_TABLE)
+
+
+def label_rows(rows: DataFrame, days: DataFrame, ts_col: str = "event_ts") -> DataFrame:
     """Add ``label, label_day, carried_in`` to rows with ``table_name, business_day``.
 
     Rows without a time are ``late`` on their own day (``no_marker`` when that day has
-    no marker); rows of a day outside every calendar are ``no_marker`` on their own day.
+    no marker). Rows of a day outside the day table stay on their own day too, as
+    ``no_marker``, or ``late`` without a time.
     """
-    iv = F.broadcast(ivals.withColumnRenamed("table_name", "_t"))
-    ts = F.col(ts_col)
-    untimed = F.col("label").endswith(UNTIMED)
-    in_range = ((F.col("lo").isNull() | (ts > F.col("lo"))) & (F.col("hi").isNull() | (ts <= F.col("hi"))))
-    cond = ((F.col("table_name") == F.col("_t")) & (F.col("business_day") == F.col("start_day"))
-            & ((ts.isNull() & untimed) | (ts.isNotNull() & ~untimed & in_range)))
-    j = rows.join(iv, cond, "left")
-    label = F.coalesce(F.regexp_replace(F.col("label"), UNTIMED + "$", ""),
-                       F.when(ts.isNull(), F.lit("late")).otherwise(F.lit("no_marker")))
-    day = F.coalesce(F.col("label_day"), F.col("business_day"))
-    out = j.select("*", label.alias("_label"), day.alias("_label_day"))
-    return (out.drop("_t", "start_day", "lo", "hi", "label", "label_day")
-            .withColumnsRenamed({"_label": "label", "_label_day": "label_day"})
-            .withColumn("carried_in", F.col("label_day") != F.col("business_day")))
+    ts, start = F.col(ts_col), F.col("business_day")
+    own = F.broadcast(days.select(F.struct("*").alias("_own"), F.col("table_name").alias("_t"), F.col("day").alias("_d")))
+    steps = F.broadcast(days.select(F.col("table_name").alias("_st"), F.col("day").alias("_sd"),
+                                    F.explode("steps").alias("_step")))
+    first = (F.when(F.col("_own").isNull(), F.when(ts.isNull(), "late").otherwise("no_marker"))
+             .when(F.col("_own.cutoff").isNull(), "no_marker")
+             .when(ts.isNull() | (ts <= F.col("_own.previous_cutoff")), "late")
+             .when(ts <= F.col("_own.cutoff"), "current"))
+    date = F.least(F.greatest(F.to_date(ts), F.col("_own.first_day")), F.col("_own.last_day"))
+    met = (rows.join(own, (F.col("table_name") == F.col("_t")) & (start == F.col("_d")), "left")
+           .withColumn("_first", first).withColumn("_date", F.when(F.col("_first").isNull(), date)))
+    on_way = ((F.col("table_name") == F.col("_st")) & (F.col("_date") == F.col("_sd"))
+              & start.between(F.col("_step.first_start"), F.col("_step.last_start"))
+              & (ts > F.col("_step.after")) & (ts <= F.col("_step.until")))
+    stops = F.col("_step.day") <= F.col("_own.stop_day")
+    label = F.coalesce("_first", F.when(stops & (ts <= F.col("_step.late_until")), "late").when(stops, "current"),
+                       F.col("_own.stop_label"))
+    day = (F.when(F.col("_first").isNotNull(), start).when(stops, F.col("_step.day"))
+           .otherwise(F.col("_own.stop_day")))
+    return (met.join(steps, on_way, "left")
+            .select(*[F.col(c) for c in rows.columns], label.alias("label"), day.alias("label_day"))
+            .withColumn("carried_in", F.col("label_day") != start))
 
 
 def first_meeting(rows: DataFrame, markers: DataFrame, ts_col: str = "event_ts") -> DataFrame:

@@ -81,7 +81,7 @@ class Installation:
         micro-batch, or everything a stream has seen so far)."""
         other = Installation.__new__(Installation)
         other.__dict__.update({k: v for k, v in self.__dict__.items() if k != "_memo"})
-        other._memo = {k: v for k, v in self._memo.items() if k[0] in ("markers", "iv", "last")}
+        other._memo = {k: v for k, v in self._memo.items() if k[0] in ("markers", "days", "last")}
         other._cdc, other._batch = cdc, batch
         other._scratch = None
         return other
@@ -236,8 +236,8 @@ class Installation:
             r["business_day"]: (r["previous_cutoff"], r["cutoff"]) for r in self.markers(table).collect()})
         return rows.get(day)
 
-    def intervals(self, table: str) -> DataFrame:
-        return self._m(("iv", table), lambda: C.intervals(self.markers(table), self.last_run_day(table)))
+    def day_table(self, table: str) -> DataFrame:
+        return self._m(("days", table), lambda: C.day_table(self.markers(table), self.last_run_day(table)))
 
     def last_run_day(self, table: str):
         """The last business day with a normal run, which may lie after the last marker."""
@@ -257,7 +257,7 @@ class Installation:
 
     def labelled(self, table: str) -> DataFrame:
         """Accepted rows with ``label, label_day, carried_in``."""
-        return self._m(("lab", table), lambda: C.label_rows(self.accepted(table), self.intervals(table)))
+        return self._m(("lab", table), lambda: C.label_rows(self.accepted(table), self.day_table(table)))
 
     # -- keyed change logs ----------------------------------------------------------------
     def distinct_changes(self, table: str) -> DataFrame:

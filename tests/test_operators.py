@@ -57,11 +57,45 @@ def test_cutoff_labels_match_day_by_day_walk(spark):
     mdf = spark.createDataFrame([("t", k, p, c) for k, (p, c) in markers.items()],
                                 "table_name string, business_day date, previous_cutoff timestamp_ntz, cutoff timestamp_ntz")
     rdf = spark.createDataFrame(rows, "id int, table_name string, business_day date, event_ts timestamp_ntz")
-    got = {r["id"]: (r["label"], r["label_day"]) for r in C.label_rows(rdf, C.intervals(mdf)).collect()}
+    got = {r["id"]: (r["label"], r["label_day"]) for r in C.label_rows(rdf, C.day_table(mdf)).collect()}
     for i, _, start, t in rows:
         assert got[i] == brute_label(markers, days, start, t), (i, start, t)
 
 
+MARKERS = "table_name string, business_day date, previous_cutoff timestamp_ntz, cutoff timestamp_ntz"
+
+
+def test_cutoffs_in_any_order_match_day_by_day_walk(spark):
+    """Cut-offs may lie days before or after their day, be missing, or come before the previous one."""
+    rng = random.Random(11)
+    markers, rows, walks = [], [], {}
+    for n in range(25):
+        days = [d("2024-03-01") + dt.timedelta(days=i) for i in range(rng.randint(1, 12))]
+        at = [dt.datetime.combine(x, dt.time()) + dt.timedelta(hours=rng.randint(-40, 90)) for x in days]
+        windows = {x: (rng.choice([None, t - dt.timedelta(hours=rng.randint(-9, 30))]), t)
+                   for x, t in zip(days, at) if x in (days[0], days[-1]) or rng.random() < 0.85}
+        if n == 0:
+            windows[days[0]] = (None, dt.datetime(9999, 12, 31))
+        markers += [(f"t{n}", x, *w) for x, w in windows.items()]
+        for _ in range(80):
+            start, t = rng.choice(days), dt.datetime(2024, 2, 27) + dt.timedelta(hours=rng.randint(0, 500))
+            walks[len(rows)] = brute_label(windows, days, start, t)
+            rows.append((len(rows), f"t{n}", start, t))
+    got = C.label_rows(spark.createDataFrame(rows, "id int, table_name string, business_day date, event_ts timestamp_ntz"),
+                       C.day_table(spark.createDataFrame(markers, MARKERS))).collect()
+    assert {r["id"]: (r["label"], r["label_day"]) for r in got} == walks
+    assert len(got) == len(rows)
+
+
+def test_day_table_has_one_row_a_day_over_ten_years(spark):
+    days = [d("2015-01-01") + dt.timedelta(days=i) for i in range(3650)]
+    ends = [dt.datetime.combine(x, dt.time(22)) for x in days]
+    table = C.day_table(spark.createDataFrame(
+        [("t", x, e - dt.timedelta(days=1), e) for x, e in zip(days, ends) if x.weekday() < 5 or x == days[-1]], MARKERS))
+    size = table.selectExpr("count(*)", "sum(size(steps))").first()
+    assert size[0] == len(days) and size[1] <= 2 * len(days)
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 400)), min_size=1, max_size=120, unique_by=lambda x: x[1]))
 def test_successor_matches_sort(spark, pairs):
