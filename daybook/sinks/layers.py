@@ -169,28 +169,61 @@ def mark_done(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def register_table(spark: SparkSession, database: str, table: str, root: str, part_col: str,
                    schema, comments: dict[str, str] | None = None, fmt: str = "parquet",
-                   db_location: str | None = None) -> str:
-    """Register a layer as a partitioned external SQL table with column comments,
-    then discover every written partition."""
+                   db_location: str | None = None, folders: dict[str, str] | None = None) -> str:
+    """Make a layer a partitioned external SQL table with column comments.
+
+    ``folders`` names each partition's folder; by default those are the partition folders
+    below ``root``. A table that exists is never dropped: new columns are added, and each
+    partition is switched to its folder in one step, so queries find it all the time.
+    Partitions without a folder leave the table; their files stay. A column whose type has
+    changed raises ValueError, as files written before could no longer be read.
+    """
     comments = comments or {}
-    loc = f" LOCATION '{db_location}'" if db_location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
-    cols = []
-    for f in schema.fields:
-        c = f"`{f.name}` {f.dataType.simpleString()}"
-        if f.name in comments and comments[f.name]:
-            c += " COMMENT '" + comments[f.name].replace("'", "\\'") + "'"
-        cols.append(c)
     name = f"`{database}`.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({', '.join(cols)}) USING {fmt} "
-              f"PARTITIONED BY (`{part_col}`) LOCATION '{root}'")
-    spark.catalog.recoverPartitions(f"{database}.{table}")
+
+    def column(f):
+        comment = comments.get(f.name)
+        return f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT {_text(comment)}" if comment else "")
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`" + (f" LOCATION {_text(db_location)}" if db_location else ""))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(column, schema.fields))}) USING {fmt} "
+              f"PARTITIONED BY (`{part_col}`) LOCATION {_text(root)}")
+    known = {f.name: f for f in spark.table(name).schema.fields}
+    changed = [f.name for f in schema.fields if f.name in known and f.dataType != known[f.name].dataType]
+    if changed:
+        raise ValueError(f"{database}.{table} holds other types in {', '.join(changed)}")
+    added = [column(f) for f in schema.fields if f.name not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+    for c, comment in comments.items():
+        if comment and c in known and known[c].metadata.get("comment") != comment:
+            spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{c}` COMMENT {_text(comment)}")
+    if folders is None:
+        folders = {v: partition_path(root, part_col, v) for v in partition_values(spark, root, part_col)}
+    switch_partitions(spark, name, part_col, folders)
     return f"{database}.{table}"
 
 
+def switch_partitions(spark: SparkSession, name: str, part_col: str, folders: dict[str, str]) -> None:
+    """Make ``folders`` the partitions of a registered table."""
+    part = lambda value: f"PARTITION (`{part_col}` = {_text(value)})"
+    present = {r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for value in sorted(present & folders.keys()):
+        spark.sql(f"ALTER TABLE {name} {part(value)} SET LOCATION {_text(folders[value])}")
+    new = [f"{part(v)} LOCATION {_text(folders[v])}" for v in sorted(folders.keys() - present)]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
+    gone = [part(v) for v in sorted(present - folders.keys())]
+    if gone:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
+
+
 def write_avro(df: DataFrame, path: str, part_col: str | None = None) -> None:
     """Store a layer as Avro files."""
     w = df.write.mode("overwrite").format(AVRO)

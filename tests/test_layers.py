@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from daybook.plans.daily import query_by_day
 from daybook.sinks import layers as L
+from daybook.sinks import versions as V
 
 SCHEMA = "k int, v string, ods date"
 
@@ -69,3 +72,44 @@ def test_register_table_discovers_partitions_and_comments(spark, scratch):
     assert spark.table(name).count() == 2
     comments = {c.name: c.description for c in spark.catalog.listColumns("t", "test_open")}
     assert comments["k"] == "the key"
+
+
+def test_registering_again_switches_partitions_without_dropping_the_table(spark, scratch):
+    one, two, three = (dt.date(2024, 3, n) for n in (1, 2, 3))
+    L.write_days(rows(spark, [(1, "a", one), (2, "b", two)]), f"{scratch}/old", "ods")
+    schema = spark.read.parquet(f"{scratch}/old").schema
+    register = lambda root, schema, **more: L.register_table(spark, "again_open", "t", root, "ods", schema,
+                                                             db_location=f"{scratch}/catalog", **more)
+    name = register(f"{scratch}/old", schema)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('owner_note' = 'kept')")
+    wider = rows(spark, [(5, "e", two), (6, "f", three)]).selectExpr("k", "v", "k * 2L AS w", "ods")
+    L.write_days(wider, f"{scratch}/new", "ods")
+    register(f"{scratch}/new", wider.schema, comments={"k": "the customer's key", "w": "twice"})
+    assert sorted(map(tuple, spark.sql(f"SELECT k, v, w, ods FROM {name}").collect())) == [(5, "e", 10, two), (6, "f", 12, three)]
+    assert "kept" in str(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    assert {c.name: c.description for c in spark.catalog.listColumns(name)}["k"] == "the customer's key"
+    assert spark.read.parquet(f"{scratch}/old").count() == 2
+    with pytest.raises(ValueError, match="other types in v"):
+        register(f"{scratch}/new", wider.withColumn("v", F.lit(1)).schema)
+
+
+def test_table_over_versioned_partitions_follows_their_current_folders(spark, scratch):
+    root, day = f"{scratch}/layer", dt.date(2024, 3, 1)
+    for text in ("first", "second"):
+        V.publish(spark.createDataFrame([(1, text)], "k int, v string"), root, "ods", day)
+        name = L.register_table(spark, "versions_open", "t", root, "ods", rows(spark, []).schema,
+                                db_location=f"{scratch}/catalog", folders=V.current(spark, root, "ods"))
+        assert [tuple(r) for r in spark.table(name).collect()] == [(1, text, day)]
+
+
+@pytest.mark.parametrize("query", [
+    "SELECT count(*) FROM by_day_rows WHERE ods = :business_day",
+    "SELECT count(*), max(v) FROM by_day_rows WHERE ods <= :business_day AND v <> ':business_day {x}'",
+    "SELECT sum(k) FROM by_day_rows WHERE ods = :business_day GROUP BY v",
+])
+def test_query_by_day_equals_one_query_per_day(spark, query):
+    days = [dt.date(2024, 3, n) for n in range(1, 5)]
+    rows(spark, [(1, "a", days[0]), (2, "b", days[0]), (3, "a", days[2])]).createOrReplaceTempView("by_day_rows")
+    want = [(d, r[0]) for d in days for r in spark.sql(query, args={"business_day": d}).collect()]
+    got = query_by_day(spark.createDataFrame([(d,) for d in days], "business_day date"), query, ["value"])
+    assert sorted(map(tuple, got.collect())) == sorted(want)
