@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators import replay as R
+from daybook.operators.cutoff import first_meeting
 from daybook.plans.installation import SEQ, Installation
 from daybook.plans.recon import landed_counts, control_counts
 
@@ -110,42 +111,58 @@ def volume_anomalies(inst: Installation, threshold: float = 3.5) -> DataFrame:
                     (F.coalesce(F.abs(z) > threshold, F.lit(True)) | F.coalesce(gap != 0, F.lit(False))).alias("is_anomaly"))
 
 
+def deferral_forecast(changes: DataFrame, holdout_days: int, weight: float = 2.0) -> DataFrame:
+    """Learn which changes miss their day's cut-off and test it on the last ``holdout_days`` days.
+
+    ``changes`` has ``table_name, business_day, file_path, landed_at, event_ts, deferred``. Changes are
+    alike if they share the table, the kind of file (its name up to the date), the half hour of the
+    change and the hours until the file landed, 24 standing for a day or more. The share of deferred
+    ones among these is drawn towards that of the whole half hour, which counts as ``weight`` changes.
+
+    The last column tells how many changes the hour of change alone would have predicted rightly.
+    If there are no more than ``holdout_days`` days, all of them are for learning. Changes without a
+    time are left out, as they never wait for another day.
+    """
+    minutes = F.hour("event_ts") * 60 + F.minute("event_ts")
+    waited = F.timestamp_diff("HOUR", F.col("event_ts"), F.col("landed_at").cast("timestamp_ntz"))
+    alike = ["table_name", "file_kind", "half_hour", "hours_to_landing"]
+    days = changes.select("business_day").distinct().orderBy(F.desc("business_day")).limit(holdout_days + 1).collect()
+    learn = F.col("business_day") <= F.lit(days[-1][0]) if len(days) > holdout_days else F.lit(True)
+    count = lambda rows: F.coalesce(F.sum(F.when(rows, 1)), F.lit(0))
+    groups = (changes.where("event_ts is not null").select(
+        "table_name", F.regexp_extract("file_path", r"([^/]*?)(_\d{8}[^/]*)?$", 1).alias("file_kind"),
+        F.floor(minutes / 30).cast("int").alias("half_hour"),
+        F.greatest(F.lit(0), F.least(F.lit(24), waited)).cast("int").alias("hours_to_landing"),
+        learn.alias("learn"), F.col("deferred").cast("boolean").alias("deferred"))
+        .groupBy(alike).agg(count(F.col("learn")).alias("train_rows"),
+                            count(F.col("learn") & F.col("deferred")).alias("train_deferred"),
+                            count(~F.col("learn")).alias("holdout_rows"),
+                            count(~F.col("learn") & F.col("deferred")).alias("holdout_deferred")))
+
+    def share(*by):
+        w = Window.partitionBy("table_name", *by)
+        return (F.sum("train_deferred").over(w) + 1) / (F.sum("train_rows").over(w) + 2)
+
+    rate = (F.col("train_deferred") + weight * F.col("half_hour_rate")) / (F.col("train_rows") + weight)
+    right = lambda deferred: F.when(deferred, F.col("holdout_deferred")).otherwise(F.col("holdout_rows") - F.col("holdout_deferred"))
+    return (groups.withColumns({"half_hour_rate": share("half_hour"), "hour_rate": share(F.floor(F.col("half_hour") / 2))})
+            .withColumn("deferral_rate", rate)
+            .select("table_name", "file_kind", F.format_string("%02d:%02d", F.floor(F.col("half_hour") / 2), F.col("half_hour") % 2 * 30)
+                    .alias("changed_from"), "hours_to_landing", "train_rows", "deferral_rate",
+                    (F.col("deferral_rate") > 0.5).alias("predicted_deferred"), "holdout_rows",
+                    right(F.col("deferral_rate") > 0.5).alias("holdout_right"), right(F.col("hour_rate") > 0.5).alias("right_by_hour")))
+
+
 def late_arrival_forecast(spark: SparkSession, root: str, holdout_days: int = 3) -> DataFrame:
-    """Predict from table, file and hour of change which changes arrive after their day's
-    cut-off (are deferred at first labelling), to plan extract times.
+    """Predict which changes arrive after their day's cut-off, to plan extract times.
 
-    The model is a smoothed frequency table of deferral per table and hour of change
-    time, learned on all but the last ``holdout_days`` business days and scored on
-    them. Returns per table and hour the training rows and deferral rate, the
-    prediction, and the held-out rows and accuracy of that prediction.
+    Learned from every table's change log, where a change that was sent twice counts once, as
+    ``deferral_forecast`` describes.
     """
-    from daybook.operators.cutoff import first_meeting
     inst = Installation(spark, root)
-    parts = []
-    for t in _logs(inst):
-        rows = inst.accepted(t).select("table_name", "business_day", "event_ts", "file_path")
-        parts.append(first_meeting(rows, inst.markers(t)).select(
-            "table_name", "business_day", F.hour("event_ts").alias("change_hour"),
-            (F.col("first_label") == "deferred").cast("int").alias("deferred")))
-    d = reduce(DataFrame.unionByName, parts)
-    days = d.select("business_day").distinct()
-    w = Window.orderBy(F.desc("business_day"))
-    cut = days.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == holdout_days + 1).first()
-    until = cut["business_day"] if cut else None
-    train = d.where(F.col("business_day") <= F.lit(until)) if until else d
-    test = d.where(F.col("business_day") > F.lit(until)) if until else d.limit(0)
-    model = train.groupBy("table_name", "change_hour").agg(
-        F.count("*").alias("train_rows"), ((F.sum("deferred") + 1) / (F.count("*") + 2)).alias("deferral_rate"))
-    model = model.withColumn("predicted_deferred", F.col("deferral_rate") > 0.5)
-    scored = test.join(model, ["table_name", "change_hour"], "left").withColumn(
-        "hit", (F.coalesce(F.col("predicted_deferred"), F.lit(False)).cast("int") == F.col("deferred")).cast("int"))
-    ev = scored.groupBy("table_name", "change_hour").agg(F.count("*").alias("holdout_rows"),
-                                                        F.avg("hit").alias("holdout_accuracy"))
-    return model.join(ev, ["table_name", "change_hour"], "full_outer").select(
-        "table_name", F.col("change_hour").cast("int"), F.coalesce("train_rows", F.lit(0)).cast("bigint").alias("train_rows"),
-        F.col("deferral_rate").cast("double"), F.coalesce("predicted_deferred", F.lit(False)).alias("predicted_deferred"),
-        F.coalesce("holdout_rows", F.lit(0)).cast("bigint").alias("holdout_rows"),
-        F.col("holdout_accuracy").cast("double"))
+    changes = [first_meeting(inst.distinct_changes(t).select("table_name", "business_day", "event_ts", "landed_at", "file_path"),
+                             inst.markers(t)).withColumn("deferred", F.col("first_label") == "deferred") for t in _logs(inst)]
+    return deferral_forecast(reduce(DataFrame.unionByName, changes), holdout_days)
 
 
 def with_late_rows(inst: Installation, table: str) -> tuple[DataFrame, DataFrame]:
