@@ -44,6 +44,20 @@ def with_successor(df: DataFrame, group: list[str], order: list[str], buckets: l
     return j.select(*df.columns, *[F.col(f"_next.{c}").alias(f"{prefix}{c}") for c in fields])
 
 
+def with_earlier_max(df: DataFrame, group: list[str], order: list[str], buckets: list, value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` of all rows before in the same group, null for the first.
+
+    A hot group is cut into buckets as above; each starts from the largest value of those before it.
+    """
+    bcols = [f"_b{i}" for i in range(len(buckets))]
+    d = df.select("*", *[b.alias(n) for b, n in zip(buckets, bcols)])
+    before = lambda keys, order: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    tops = d.groupBy(*group, *bcols).agg(F.max(value).alias("_top"))
+    tops = tops.select(*group, *bcols, F.max("_top").over(before(group, bcols)).alias("_earlier"))
+    found = F.greatest(F.max(value).over(before(group + bcols, order)), F.col("_earlier"))
+    return d.join(tops, group + bcols, "left").withColumn(name, found).select(*df.columns, name)
+
+
 def seq_width(df: DataFrame, seq_col: str, max_buckets: int = 1 << 20, min_width: int = 1 << 16) -> int:
     """Bucket width for a unique sequence column: at least ``min_width`` and wide enough
     that the sequence range yields at most ``max_buckets`` buckets.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators import replay as R
-from daybook.operators.ordered import with_latest, with_successor
+from daybook.operators.ordered import with_earlier_max, with_latest
 from daybook.plans.installation import SEQ, Installation
 from daybook.plans.transactions import applied_transactions
 from daybook.session import run_dir, shared_dir
@@ -311,6 +311,18 @@ def accounts_with_unknown_party(spark: SparkSession, root: str) -> DataFrame:
     return acc.join(par, ["ods", "party_id"], "left_anti").select("ods", "acct_id", "party_id")
 
 
+def overlapping_versions(versions: DataFrame) -> DataFrame:
+    """Versions (``key, version_seq, valid_from, valid_to``) that begin before an earlier one of their key has ended.
+
+    An open version has no ``valid_to``. Versions that ended at the instant they began hold at
+    no time, so they overlap nothing.
+    """
+    end = F.coalesce("valid_to", F.lit("9999-12-31 23:59:59.999999").cast("timestamp_ntz"))
+    held = versions.withColumn("_end", end).where("valid_from < _end")
+    return (with_earlier_max(held, ["key"], ["valid_from", "version_seq"], [F.date_trunc("minute", "valid_from")], "_end", "_held_until")
+            .where("valid_from < _held_until").select(versions.columns))
+
+
 def history_integrity_check(spark: SparkSession, root: str, balance: DataFrame | None = None) -> DataFrame:
     """Violations of the history's laws; correct processing returns no rows.
 
@@ -325,17 +337,9 @@ def history_integrity_check(spark: SparkSession, root: str, balance: DataFrame |
         dup = (img.groupBy("ods", key).count().where("count > 1")
                .select(F.lit(t).alias("table_name"), F.col("ods").alias("business_day"),
                        F.lit("duplicate_open_key").alias("check"), F.col(key).cast("bigint").alias("key_value")))
-        # Versions that ended at the instant they began hold at no time, so they overlap nothing.
-        h = (scd2_history(inst, t).select(F.col(key).alias("key"), "version_seq", "valid_from", "valid_to")
-             .where("valid_to is null or valid_from < valid_to"))
-        s = with_successor(h, ["key"], ["valid_from", "version_seq"],
-                           [F.date_trunc("minute", "valid_from")], ["valid_to"])
-        ov = (s.where(F.col("next_valid_from").isNotNull()
-                      & (F.col("valid_to").isNull() | (F.col("next_valid_from") < F.col("valid_to")))
-                      & (F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
-                      & (F.col("next_valid_to").isNull() | (F.col("next_valid_from") < F.col("next_valid_to"))))
-              .select(F.lit(t).alias("table_name"), F.to_date("next_valid_from").alias("business_day"),
-                      F.lit("overlap").alias("check"), F.col("key").cast("bigint").alias("key_value")))
+        h = scd2_history(inst, t).select(F.col(key).alias("key"), "version_seq", "valid_from", "valid_to")
+        ov = overlapping_versions(h).select(F.lit(t).alias("table_name"), F.to_date("valid_from").alias("business_day"),
+                                            F.lit("overlap").alias("check"), F.col("key").cast("bigint").alias("key_value"))
         both = (img.select("ods", "version_seq", key)
                 .join(inst.closed(t).select(F.col("nds").alias("ods"), "version_seq"), ["ods", "version_seq"])
                 .select(F.lit(t).alias("table_name"), F.col("ods").alias("business_day"),

@@ -81,7 +81,7 @@ def closed_layer_rows(inst: Installation, table: str) -> DataFrame | None:
     if inst.is_keyed_log(table):
         return history.closed_versions(inst, table)
     if inst.kind(table) == "fixed":
-        return snapshots.branch_closed_versions(inst.spark, inst.inputs.root)
+        return snapshots.Dumps(inst, table).closed()
     return None
 
 

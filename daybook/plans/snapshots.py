@@ -29,13 +29,13 @@ class Dumps:
 
     def __init__(self, inst: Installation, table: str = TABLE):
         self.inst, self.table = inst, table
-        self.key = inst.key(table)
+        self.keys = inst.keys(table)
         self.cols = inst.columns(table)
-        self.values = [c for c in self.cols if c != self.key]
+        self.values = [c for c in self.cols if c not in self.keys]
         self.rows = inst.accepted(table).select("business_day", *self.cols)
 
     def duplicates(self) -> DataFrame:
-        g = self.rows.groupBy("business_day", self.key).agg(
+        g = self.rows.groupBy("business_day", *self.keys).agg(
             F.count("*").alias("occurrences"),
             F.count_distinct(F.struct(*[F.col(c) for c in self.values])).alias("distinct_rows"))
         return g.where(F.col("occurrences") > 1)
@@ -64,13 +64,13 @@ class Dumps:
         img = (self.rows.withColumnRenamed("business_day", "src_day")
                .join(F.broadcast(src.select(F.col("business_day").alias("ods"), "src_day")), "src_day")
                .drop("src_day"))
-        w = Window.partitionBy(self.key).orderBy("ods")
+        w = Window.partitionBy(*self.keys).orderBy("ods")
         vals = F.struct(*[F.col(c) for c in self.values])
         new_run = (F.lag("ods").over(w).isNull() | (F.lag("ods").over(w) != F.date_sub("ods", 1))
                    | ~F.lag(vals).over(w).eqNullSafe(vals))
         img = img.withColumn("_new", new_run.cast("int"))
         img = img.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        w2 = Window.partitionBy(self.key, "_run")
+        w2 = Window.partitionBy(*self.keys, "_run")
         return img.select("ods", *self.cols, day_end(F.min("ods").over(w2)).alias("valid_from"))
 
     def changes(self) -> DataFrame:
@@ -79,14 +79,20 @@ class Dumps:
         new = self.rows.join(F.broadcast(days), "business_day")
         prev = (self.images().withColumn("business_day", F.date_add("ods", 1)).drop("ods")
                 .join(F.broadcast(days), "business_day"))
-        n = new.select("business_day", self.key, F.struct(*[F.col(c) for c in self.values]).alias("new"))
-        p = prev.select("business_day", self.key, F.struct(*[F.col(c) for c in self.values]).alias("old"),
+        n = new.select("business_day", *self.keys, F.struct(*[F.col(c) for c in self.values]).alias("new"))
+        p = prev.select("business_day", *self.keys, F.struct(*[F.col(c) for c in self.values]).alias("old"),
                         "valid_from")
-        j = n.join(p, ["business_day", self.key], "full_outer")
+        j = n.join(p, ["business_day", *self.keys], "full_outer")
         change = (F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted")
                   .when(F.col("old").eqNullSafe(F.col("new")), "unchanged").otherwise("updated"))
         return j.withColumn("change", change)
 
+    def closed(self) -> DataFrame:
+        """Rows that a dump replaced or no longer holds, closed at the end of its day (``nds``)."""
+        gone = self.changes().where(F.col("change").isin("updated", "deleted"))
+        return gone.select(F.col("business_day").alias("nds"), *self.keys, *[F.col(f"old.{v}").alias(v) for v in self.values],
+                           "valid_from", day_end("business_day").alias("valid_to"), F.col("change").alias("close_reason"))
+
 
 def branch_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     """Each day's branch image: the day's dump, or the previous image when refused."""
@@ -96,16 +102,12 @@ def branch_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
 def branch_change_labels(spark: SparkSession, root: str) -> DataFrame:
     """Every branch key of each accepted dump labelled against the previous image."""
     d = Dumps(Installation(spark, root))
-    return d.changes().select("business_day", d.key, "change")
+    return d.changes().select("business_day", *d.keys, "change")
 
 
 def branch_closed_versions(spark: SparkSession, root: str) -> DataFrame:
     """Branch versions closed by each day's dump, at the day's end."""
-    d = Dumps(Installation(spark, root))
-    c = d.changes().where(F.col("change").isin("updated", "deleted"))
-    return c.select(F.col("business_day").alias("nds"), d.key, *[F.col(f"old.{v}").alias(v) for v in d.values],
-                    "valid_from", day_end("business_day").alias("valid_to"),
-                    F.col("change").alias("close_reason"))
+    return Dumps(Installation(spark, root)).closed()
 
 
 def branch_churn_by_region(spark: SparkSession, root: str) -> DataFrame:
@@ -120,4 +122,4 @@ def branch_churn_by_region(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_keys_in_dumps(spark: SparkSession, root: str) -> DataFrame:
     """Branch codes occurring more than once in a day's accepted dump."""
     d = Dumps(Installation(spark, root))
-    return d.duplicates().select("business_day", d.key, "occurrences", "distinct_rows")
+    return d.duplicates().select("business_day", *d.keys, "occurrences", "distinct_rows")

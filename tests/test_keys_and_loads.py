@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.ordered import with_latest
-from daybook.plans import history, loads, reading, transactions
+from daybook.plans import history, loads, reading, snapshots, transactions
 from daybook.plans.installation import Installation
 from tests.builders import d, feed_props, table_props, ts, write_installation
 
@@ -51,6 +52,38 @@ def test_rejects_that_another_days_settings_accept(spark, scratch):
     assert (row.line_no, row.settings_day, row.raw_line) == (1, d("2024-01-01"), "1|I|2024-01-02 09:00:00|1|1|10.00")
 
 
+def test_full_dumps_with_keys_of_two_columns(spark, scratch):
+    """Made-up dumps: the second day changes one row and drops another; the third repeats a key and is refused."""
+    schema = "grp CHAR(1) WIDTH 1 NOT NULL^code CHAR(2) WIDTH 2 NOT NULL^name VARCHAR(3) WIDTH 3"
+    dumps = {"2024-01-01": ["A01one", "A02two", "B01six"], "2024-01-02": ["A01one", "B01ten"],
+             "2024-01-03": ["A01one", "A01uno", "B01ten"]}
+    props = [p for day in dumps for p in feed_props(day, "ref", **{"sourcing.type": "BATCH_FIXEDWIDTH"})
+             + table_props(day, "ref", "site", col_schema=schema, keycols="grp,code", sourcetype="delta", runtype="FULLDUMP")]
+    lines = [(f"in/ref/site/{day}/SITE_{day.replace('-', '')}_1.dat", i, ts(f"{day} 23:00:00"), line)
+             for day, rows in dumps.items() for i, line in enumerate(rows, 1)]
+    site = snapshots.Dumps(Installation(spark, write_installation(spark, f"{scratch}/in", table_props=props, batch_lines=lines)), "site")
+    assert [(r.grp, r.code, r.occurrences, r.distinct_rows) for r in site.duplicates().collect()] == [("A", "01", 2, 2)]
+    image = {(r.ods.day, r.grp, r.code, r.name, r.valid_from.day) for r in site.images().collect()}
+    assert image == {(1, "A", "01", "one", 1), (1, "A", "02", "two", 1), (1, "B", "01", "six", 1),
+                     (2, "A", "01", "one", 1), (2, "B", "01", "ten", 2), (3, "A", "01", "one", 1), (3, "B", "01", "ten", 2)}
+    closed = {(r.nds.day, r.grp, r.code, r.name, r.close_reason) for r in site.closed().collect()}
+    assert closed == {(2, "A", "02", "two", "deleted"), (2, "B", "01", "six", "updated")}
+
+
+def test_a_long_version_overlaps_all_that_begin_within_it(spark):
+    pick = random.Random(3)
+    at = lambda n: ts("2024-01-01 00:00:00") + timedelta(seconds=n)
+    spans = [(0, 1, 0, 500), (0, 2, 10, 20), (0, 3, 30, 40), (0, 4, 500, None), (0, 5, 600, 600)]
+    spans += [(k, 10 + n, a, pick.choice([None, a, a + pick.randrange(90)])) for n in range(60)
+              for k, a in [(pick.randrange(1, 9), pick.randrange(2000))]]
+    df = spark.createDataFrame([(k, s, at(a), None if b is None else at(b)) for k, s, a, b in spans],
+                               "key int, version_seq int, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    holds = [(k, a, s, float("inf") if b is None else b) for k, s, a, b in spans if b is None or a < b]
+    want = {s for k, a, s, _ in holds if any(j == k and (c, r) < (a, s) and a < end for j, c, r, end in holds)}
+    assert {2, 3} <= want
+    assert sorted(r.version_seq for r in history.overlapping_versions(df).collect()) == sorted(want)
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_latest_mark_matches_brute_force(spark, inclusive):
     pick = random.Random(5)
