@@ -19,7 +19,7 @@ from daybook.operators.runs import feed_formats, first_normal_run, resolve_runs
 from daybook.functions.typing import parse_timestamp
 from daybook.sources.config import TableSpec, load_specs
 from daybook.sources.lines import landed
-from daybook.sources.readers import read_cdc, read_delimited, read_fixed_width, read_record_typed, record_type
+from daybook.sources.readers import read_cdc, read_delimited, read_fixed_width, read_record_typed, record_type, separator
 from daybook.sources.tables import Inputs
 from daybook.session import run_dir
 
@@ -204,7 +204,7 @@ class Installation:
         return self.lines(table).where(self.is_data_line(table))
 
     def is_data_line(self, table: str) -> Column:
-        return record_type(F.col("body")) == "D" if self.kind(table) == "record" else F.lit(True)
+        return record_type(F.col("body"), separator(self.specs[table])) == "D" if self.kind(table) == "record" else F.lit(True)
 
     # -- runs and cut-offs ------------------------------------------------------------
     @cached_property

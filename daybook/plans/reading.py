@@ -16,7 +16,7 @@ from daybook.operators.runs import first_normal_run
 from daybook.plans.installation import SEQ, Installation
 from daybook.sources.config import day_ranges, load_specs
 from daybook.sources.lines import strip_cr
-from daybook.sources.readers import record_type
+from daybook.sources.readers import after_type, by_day, field_count, record_type, separator
 
 
 # -- typed logs -------------------------------------------------------------------
@@ -54,13 +54,14 @@ def trailer_counts(inst: Installation, table: str) -> DataFrame:
     """Header date, detail count and trailer count per record-typed file."""
     s = inst.spec(table)
     lines = inst.lines(table)
-    rt = record_type(F.col("body"))
-    second = F.get(F.split("body", r"\|", -1), 1)
+    sep = separator(inst.specs[table])
+    rt = record_type(F.col("body"), sep)
+    second = F.split_part(F.col("body"), sep, F.lit(2))
     hdate, _ = parse_date(second, s.date_fmt)
     tcount = F.when(second.rlike(r"^[0-9]+\z"), second.try_cast("bigint"))
     agg = lines.groupBy("file_path").agg(
         F.max(F.when(rt == "H", hdate)).alias("header_date"),
-        F.count_if(F.col("body").startswith("D|")).alias("detail_lines"),
+        F.count_if(F.startswith("body", F.concat(F.lit("D"), sep))).alias("detail_lines"),
         F.max(F.when(rt == "T", tcount)).alias("trailer_count"),
         F.max((rt == "T").cast("int")).alias("has_trailer"))
     status = (F.when(F.col("trailer_count").isNull(), "NO_TRAILER")
@@ -81,33 +82,21 @@ def reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 # -- layout and duplicates -------------------------------------------------------------
 
-def declared_count(inst: Installation, table: str) -> F.Column:
-    """Declared column count of ``table`` on each row's ``business_day``."""
-    expr = None
-    for spec, lo, hi in day_ranges(inst.specs[table]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("business_day") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("business_day") < F.lit(hi))
-        n = F.lit(len(spec.columns))
-        expr = F.when(cond, n) if expr is None else expr.when(cond, n)
-    return expr
-
-
 def schema_drift_files(spark: SparkSession, root: str) -> DataFrame:
     """Files where at least half the lines do not have the day's declared field count."""
     inst = Installation(spark, root)
     parts = []
     for t in inst.tables():
         k = inst.kind(t)
-        if k not in ("cdc", "record"):
+        if k == "fixed":
             continue
         d = inst.data_lines(t)
-        body = F.expr("substring(body, 3)") if k == "record" else F.col("body")
+        specs = inst.specs[t]
+        if k == "record":
+            d = d.withColumn("body", by_day(specs, lambda s: s.separator, after_type))
+        n = by_day(specs, lambda s: (s.separator, s.quote), lambda v: field_count(F.col("body"), *v))
         parts.append(d.select("file_path", F.lit(t).alias("table_name"), "business_day",
-                              declared_count(inst, t).alias("expected"),
-                              F.size(F.split(body, r"\|", -1)).alias("n")))
+                              by_day(specs, lambda s: len(s.columns)).alias("expected"), n.alias("n")))
     rows = reduce(DataFrame.unionByName, parts)
     per_n = rows.groupBy("file_path", "table_name", "business_day", "expected", "n").agg(F.count("*").alias("c"))
     f = per_n.groupBy("file_path", "table_name", "business_day", "expected").agg(

@@ -33,7 +33,8 @@ FEED_SETTINGS = ["country", "source", "sourcing.type", "batch.recordtype", "date
                  "recon.source.query", "recon.output.tablename", "open.schema", "nonopen.schema",
                  "storage.schema", "ops.schema", "vtypes.auditcolschema", "open.auditcolschema",
                  "system.auditcolschema", "hdfs.data.parent.dir", "commonmeta.schema",
-                 "open.partition.name", "nonopen.partition.name", "storage.partition.name"]
+                 "open.partition.name", "nonopen.partition.name", "storage.partition.name",
+                 "field.separator", "field.quote"]
 
 _FEED_OF_PATH = r"(?:^|/)conf/([^/]+)/"
 
@@ -211,6 +212,8 @@ class TableSpec:
     ts_col: str | None
     eod_strategy: str | None
     days: tuple[date, ...] = field(default=())
+    separator: str = "|"
+    quote: str | None = None
 
     @property
     def names(self) -> list[str]:
@@ -219,7 +222,7 @@ class TableSpec:
     def signature(self):
         return (self.columns, self.key_cols, self.op_column, self.insert_value, self.before_value,
                 self.after_value, self.delete_field, self.delete_value, self.date_fmt, self.ts_fmt,
-                self.ts_col, self.eod_strategy, self.sourcing_type)
+                self.ts_col, self.eod_strategy, self.sourcing_type, self.separator, self.quote)
 
 
 def _spec_rows(props: DataFrame, prefix: str) -> list:
@@ -239,7 +242,7 @@ def _spec_rows(props: DataFrame, prefix: str) -> list:
 # not reject every line of the day.
 READ_SETTINGS = ("col_schema", "cols", "keycols_raw", "op_column", "insert_value", "before_value", "after_value",
                  "delete_field", "delete_position", "delete_value", "datecolformat", "timestampcolformat", "timestampcol",
-                 "eod_marker_strategy", "sourcing_type")
+                 "eod_marker_strategy", "sourcing_type", "field_separator", "field_quote")
 
 
 def _filled(rows: list) -> list[dict]:
@@ -294,7 +297,7 @@ def load_specs(props: DataFrame, prefix: str = "feed", borrow: bool = True) -> d
             date_fmt=r["datecolformat"] or "yyyy-MM-dd",
             ts_fmt=r["timestampcolformat"] or "yyyy-MM-dd HH:mm:ss",
             ts_col=r["timestampcol"] or None, eod_strategy=r["eod_marker_strategy"],
-            days=(r["conf_day"],))
+            days=(r["conf_day"],), separator=r["field_separator"] or "|", quote=r["field_quote"] or None)
         lst = out.setdefault(spec.table_name, [])
         if lst and lst[-1].signature() == spec.signature():
             prev = lst[-1]

@@ -8,12 +8,17 @@ configuration on each file's business day, so a table whose layout changes over
 is read version by version and the versions are unioned by name; columns missing in
 older versions are null.
 
+Fields are separated by a pipe unless the feed sets ``field.separator``. If it sets
+``field.quote``, a field may stand in quotes: separators within it are text, and a
+doubled quote stands for one.
+
 Output columns: ``table_name, business_day, file_path, line_no, landed_at, raw_line,
 reasons, accepted, op, event_ts`` followed by the declared columns.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -89,10 +94,27 @@ def _finish(df: DataFrame, spec: TableSpec, ok: Column, count_reason: str,
         ts.alias("event_ts"), *spec.names)
 
 
+def field_count(body: Column, sep: str, quote: str | None) -> Column:
+    """How many fields a delimited line has; separators within quotes don't count."""
+    if quote:
+        q = re.escape(quote)
+        body = F.regexp_replace(body, f"{q}[^{q}]*{q}", "")
+    return F.size(F.split(body, re.escape(sep), -1))
+
+
 def _delimited(df: DataFrame, spec: TableSpec, with_ops: bool) -> DataFrame:
-    d = df.withColumn("_f", F.split("body", r"\|", -1))
-    ok = F.size("_f") == len(spec.columns)
-    raw = [F.nullif(F.get(F.col("_f"), i), F.lit("")) for i in range(len(spec.columns))]
+    n = len(spec.columns)
+    if spec.quote:
+        names = [f"f{i}" for i in range(n)]
+        options = {"sep": spec.separator, "quote": spec.quote, "escape": spec.quote, "columnNameOfCorruptRecord": "wrong",
+                   "maxCharsPerColumn": "-1", "maxColumns": str(max(n + 1, 20480))}
+        d = df.withColumn("_f", F.from_csv("body", ", ".join(f"{c} string" for c in [*names, "wrong"]), options))
+        ok = (field_count(F.col("body"), spec.separator, spec.quote) == n) & F.col("_f.wrong").isNull()
+        raw = [F.nullif(F.col(f"_f.{c}"), F.lit("")) for c in names]
+    else:
+        d = df.withColumn("_f", F.split("body", re.escape(spec.separator), -1))
+        ok = F.size("_f") == n
+        raw = [F.nullif(F.get(F.col("_f"), i), F.lit("")) for i in range(n)]
     return _finish(d, spec, ok, "field_count", raw, with_ops)
 
 
@@ -132,9 +154,28 @@ def read_delimited(landed_df: DataFrame, specs: list[TableSpec]) -> DataFrame:
     return _by_version(landed_df, specs, lambda d, s: _delimited(d, s, with_ops=False))
 
 
-def record_type(body: Column) -> Column:
-    """First field of a record-typed line: ``H`` header, ``D`` detail, ``T`` trailer."""
-    return F.get(F.split(body, r"\|", -1), 0)
+def by_day(specs: list[TableSpec], value, build=F.lit) -> Column:
+    """``build(value(spec))`` for the settings in force on each row's ``business_day``."""
+    out = build(value(specs[-1]))
+    if len({value(s) for s in specs}) > 1:
+        for spec, _, end in reversed(day_ranges(specs)[:-1]):
+            out = F.when(F.col("business_day") < F.lit(end), build(value(spec))).otherwise(out)
+    return out
+
+
+def separator(specs: list[TableSpec]) -> Column:
+    """The separator of each line's fields."""
+    return by_day(specs, lambda s: s.separator)
+
+
+def record_type(body: Column, sep: Column) -> Column:
+    """First field of a record-typed line, never quoted: ``H`` header, ``D`` detail, ``T`` trailer."""
+    return F.split_part(body, sep, F.lit(1))
+
+
+def after_type(sep: str) -> Column:
+    """A detail line without its record type."""
+    return F.expr(f"substring(body, {2 + len(sep)})")
 
 
 def read_record_typed(landed_df: DataFrame, specs: list[TableSpec]) -> DataFrame:
@@ -143,10 +184,10 @@ def read_record_typed(landed_df: DataFrame, specs: list[TableSpec]) -> DataFrame
     Header and trailer lines are control lines and are left out; lines of any other
     record type are rejected with ``record_type``.
     """
-    rt = record_type(F.col("body"))
+    rt = record_type(F.col("body"), separator(specs))
     tagged = landed_df.withColumn("_rt", rt).where(~F.col("_rt").isin("H", "T"))
-    details = tagged.where(F.col("_rt") == "D").withColumn("body", F.expr("substring(body, 3)"))
-    checked = _by_version(details.drop("_rt"), specs, lambda d, s: _delimited(d, s, with_ops=False))
+    details = tagged.where(F.col("_rt") == "D").drop("_rt")
+    checked = _by_version(details, specs, lambda d, s: _delimited(d.withColumn("body", after_type(s.separator)), s, with_ops=False))
     others = tagged.where(~(F.col("_rt") == "D") | F.col("_rt").isNull())
     table = specs[0].table_name
     bad = others.select(
