@@ -28,6 +28,26 @@ def schema_names(inst: Installation, table: str) -> dict[str, str]:
             "nonopen": f.get("nonopen_schema") or f"{feed}_nonopen"}
 
 
+def dump_history(inst: Installation, table: str) -> DataFrame:
+    """Every version of every row of a full-dump table, each with the time it held.
+
+    Writes the table's open and non-open layers by day, and the repeated keys of refused
+    dumps to the ops schema. The history is what these layers hold: all closed versions, and
+    the last day's image as the open ones.
+    """
+    dumps, names, base = snapshots.Dumps(inst, table), schema_names(inst, table), run_dir(inst.spark, "dumps")
+    opened, closed = (L.layer_path(base, names[layer], table) for layer in ("open", "nonopen"))
+    L.write_days(dumps.images(), opened, "ods")
+    L.write_days(dumps.closed(), closed, "nds")
+    ops = inst.feeds.get(inst.spec(table).feed, {}).get("ops_schema") or f"{inst.spec(table).feed}_ops"
+    dumps.duplicates().write.parquet(L.layer_path(base, ops, f"{table}_refused_dumps"))
+    images, ended = inst.spark.read.schema(dumps.images().schema).parquet(opened), inst.spark.read.schema(dumps.closed().schema).parquet(closed)
+    last = images.join(F.broadcast(images.agg(F.max("ods").alias("ods"))), "ods")
+    still = last.withColumns({"valid_to": F.lit(None).cast("timestamp_ntz"), "close_reason": F.lit(None).cast("string")})
+    columns = [*dumps.cols, "valid_from", "valid_to", "close_reason"]
+    return ended.select(columns).union(still.select(columns))
+
+
 def write_verified(inst: Installation, table: str, base: str) -> str:
     """Write a table's accepted, typed rows into its verified layer, one ``vds`` partition
     per business day. Each schema version's days are written with that version's

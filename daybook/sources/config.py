@@ -222,7 +222,8 @@ class TableSpec:
     def signature(self):
         return (self.columns, self.key_cols, self.op_column, self.insert_value, self.before_value,
                 self.after_value, self.delete_field, self.delete_value, self.date_fmt, self.ts_fmt,
-                self.ts_col, self.eod_strategy, self.sourcing_type, self.separator, self.quote)
+                self.ts_col, self.eod_strategy, self.sourcing_type, self.separator, self.quote,
+                self.source_type, self.run_type)
 
 
 def _spec_rows(props: DataFrame, prefix: str) -> list:
@@ -242,7 +243,7 @@ def _spec_rows(props: DataFrame, prefix: str) -> list:
 # not reject every line of the day.
 READ_SETTINGS = ("col_schema", "cols", "keycols_raw", "op_column", "insert_value", "before_value", "after_value",
                  "delete_field", "delete_position", "delete_value", "datecolformat", "timestampcolformat", "timestampcol",
-                 "eod_marker_strategy", "sourcing_type", "field_separator", "field_quote")
+                 "eod_marker_strategy", "sourcing_type", "source_type", "field_separator", "field_quote")
 
 
 def _filled(rows: list) -> list[dict]:

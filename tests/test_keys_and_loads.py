@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.ordered import with_latest
-from daybook.plans import history, loads, reading, snapshots, transactions
+from daybook.plans import history, layers, loads, reading, snapshots, transactions
 from daybook.plans.installation import Installation
 from tests.builders import d, feed_props, table_props, ts, write_installation
 
@@ -61,13 +61,17 @@ def test_full_dumps_with_keys_of_two_columns(spark, scratch):
              + table_props(day, "ref", "site", col_schema=schema, keycols="grp,code", sourcetype="delta", runtype="FULLDUMP")]
     lines = [(f"in/ref/site/{day}/SITE_{day.replace('-', '')}_1.dat", i, ts(f"{day} 23:00:00"), line)
              for day, rows in dumps.items() for i, line in enumerate(rows, 1)]
-    site = snapshots.Dumps(Installation(spark, write_installation(spark, f"{scratch}/in", table_props=props, batch_lines=lines)), "site")
+    inst = Installation(spark, write_installation(spark, f"{scratch}/in", table_props=props, batch_lines=lines))
+    site = snapshots.Dumps(inst, "site")
     assert [(r.grp, r.code, r.occurrences, r.distinct_rows) for r in site.duplicates().collect()] == [("A", "01", 2, 2)]
     image = {(r.ods.day, r.grp, r.code, r.name, r.valid_from.day) for r in site.images().collect()}
     assert image == {(1, "A", "01", "one", 1), (1, "A", "02", "two", 1), (1, "B", "01", "six", 1),
                      (2, "A", "01", "one", 1), (2, "B", "01", "ten", 2), (3, "A", "01", "one", 1), (3, "B", "01", "ten", 2)}
     closed = {(r.nds.day, r.grp, r.code, r.name, r.close_reason) for r in site.closed().collect()}
     assert closed == {(2, "A", "02", "two", "deleted"), (2, "B", "01", "six", "updated")}
+    versions = {(r.grp, r.code, r.name, r.valid_from.day, r.valid_to and r.valid_to.day, r.close_reason) for r in layers.dump_history(inst, "site").collect()}
+    assert versions == {("A", "01", "one", 1, None, None), ("A", "02", "two", 1, 2, "deleted"), ("B", "01", "six", 1, 2, "updated"),
+                        ("B", "01", "ten", 2, None, None)}
 
 
 def test_a_long_version_overlaps_all_that_begin_within_it(spark):
