@@ -189,7 +189,7 @@ def backfilled_images(inst: Installation, table: str, applied: DataFrame) -> Dat
     rekeys = inst.pairs(table).where("key_changed").join(before, "before_seq")
     values = inst.other_columns(table)
     events = R.events(applied, inst.key_value(table), values, rekeys)
-    return R.daily_images(events, values, inst.partition_days(table), inst.last_day(table))
+    return R.daily_images(R.succession(events), values, inst.partition_days(table), inst.last_day(table))
 
 
 def late_row_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from daybook.operators import cutoff as C
-from daybook.operators.ordered import with_successor
+from daybook.operators.ordered import in_buckets, with_successor
 from tests.builders import d, ts
 
 
@@ -108,3 +108,18 @@ def test_successor_matches_sort(spark, pairs):
         seq = sorted(r for r in rows if r[0] == k)
         for a, b in zip(seq, seq[1:] + [None]):
             assert got[(k, a[1])] == ((b[1], b[2]) if b else (None, None))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 400)), min_size=1, max_size=120, unique_by=lambda x: x[1]))
+def test_only_large_groups_are_cut(spark, pairs):
+    """Groups above and below the limit get the same successors as a plain sort."""
+    rows = [(k, s) for k, s in pairs] + [(0, 1000 + i) for i in range(50)]
+    df = spark.createDataFrame(rows, "k int, s int")
+    cut, names = in_buckets(df, ["k"], [F.floor(F.col("s") / 7)], few=20)
+    size = {k: sum(r[0] == k for r in rows) for k, _ in rows}
+    assert all((r[names[0]] is not None) == (size[r["k"]] > 20) for r in cut.collect())
+    got = {(r["k"], r["s"]): r["next_s"] for r in with_successor(df, ["k"], ["s"], [F.floor(F.col("s") / 7)], [], few=20).collect()}
+    for k in size:
+        seq = sorted(s for key, s in rows if key == k)
+        assert [got[k, s] for s in seq] == seq[1:] + [None]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import schema as S
 from daybook.functions.dates import business_day_text, business_time
-from daybook.functions.typing import DeclaredType, pattern_regex, typed_field
+from daybook.functions.typing import DeclaredType, parse_timestamp, pattern_regex, standard_text, typed_field
 
 
 def one(spark, expr, value, schema="x string"):
@@ -140,3 +140,16 @@ def test_whole_numbers(spark, text, value):
 def test_only_one_carriage_return_is_dropped(spark):
     from daybook.sources.lines import strip_cr
     assert [one(spark, strip_cr(F.col("x")), t) for t in ("a\r", "a\r\r", "a\r\n")] == ["a", "a\r", "a\r\n"]
+
+
+def test_times_in_fixed_layouts_need_no_pattern_parser(spark):
+    """Casting rearranged text gives what a parser with the pattern gives, and null for what is no time."""
+    texts = {"dd/MM/yyyy HH:mm:ss": ["29/02/2024 01:02:03", "29/02/2023 01:02:03", "01/01/2024 24:00:00"],
+             "yyyyMMdd HHmm": ["20240229 2355", "20240229 2360", "2024-02-29"]}
+    got = []
+    for fmt, values in texts.items():
+        assert standard_text(F.col("x"), fmt) is not None
+        rows = spark.createDataFrame([(v,) for v in values], "x string").select(parse_timestamp(F.col("x"), fmt)[0].cast("string"))
+        got.append([r[0] for r in rows.collect()])
+    assert got == [["2024-02-29 01:02:03", None, None], ["2024-02-29 23:55:00", None, None]]
+    assert standard_text(F.col("x"), "d/M/yyyy") is None
