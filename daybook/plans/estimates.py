@@ -183,12 +183,29 @@ def with_late_rows(inst: Installation, table: str) -> tuple[DataFrame, DataFrame
     return R.distinct_changes(rows.where("label = 'current'").unionByName(late)), late
 
 
-def backfilled_images(inst: Installation, table: str, applied: DataFrame) -> DataFrame:
-    """Daily open images (``ods, key, values``) from ``applied`` rows, key changes among them included."""
+def touched_keys(inst: Installation, table: str, late: DataFrame) -> DataFrame:
+    """Every key whose history may change once the ``late`` rows count.
+
+    Those are their own keys, the old keys of changes that begin with one of them, and the
+    keys of applied copies whose place a late copy may take.
+    """
+    key, seqs = inst.key_value(table).alias("key"), late.select(SEQ).distinct()
+    old = inst.pairs(table).where("key_changed").select(F.col("before_seq").alias(SEQ), F.col("before_key").alias("key"))
+    copies = inst.applied(table).select(SEQ, key)
+    return late.select(key).union(old.unionByName(copies).join(seqs, SEQ, "left_semi").select("key")).distinct()
+
+
+def backfilled_images(inst: Installation, table: str, applied: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Daily open images (``ods, key, values``) from ``applied`` rows, key changes among them included.
+
+    With ``keys``, only theirs.
+    """
     before = applied.select(F.col("change_seq").alias("before_seq"), "label_day")
     rekeys = inst.pairs(table).where("key_changed").join(before, "before_seq")
     values = inst.other_columns(table)
     events = R.events(applied, inst.key_value(table), values, rekeys)
+    if keys is not None:
+        events = events.join(keys, "key", "left_semi")
     return R.daily_images(R.succession(events), values, inst.partition_days(table), inst.last_day(table))
 
 
@@ -200,15 +217,18 @@ def late_row_backfill(spark: SparkSession, root: str) -> DataFrame:
     original one with the late rows applied on their home days. Returns ``table_name, ods,
     key_value, change, late_rows`` for every key whose open row differs (``added``,
     ``removed`` or ``changed``) between the original and the backfilled image;
-    ``late_rows`` counts the table's late rows at home on that day.
+    ``late_rows`` counts the table's late rows at home on that day. Only keys that a late
+    row touches are compared; the others keep their history.
     """
     inst = Installation(spark, root)
     parts = []
     for table in _logs(inst):
         applied, late = with_late_rows(inst, table)
         values = F.struct(*inst.other_columns(table))
-        old = inst.images(table).select("ods", inst.key_value(table).alias("key"), values.alias("o"))
-        new = backfilled_images(inst, table, applied).select("ods", "key", values.alias("n"))
+        applied = inst.persist(applied, f"backfilled_{table}")
+        keys = inst.persist(touched_keys(inst, table, late), f"touched_{table}")
+        old = inst.images(table).select("ods", inst.key_value(table).alias("key"), values.alias("o")).join(keys, "key", "left_semi")
+        new = backfilled_images(inst, table, applied, keys).select("ods", "key", values.alias("n"))
         change = (F.when(F.col("o").isNull(), "added").when(F.col("n").isNull(), "removed")
                   .when(~F.col("o").eqNullSafe(F.col("n")), "changed"))
         per_day = late.groupBy(F.col("label_day").alias("ods")).agg(F.count("*").alias("late_rows"))
