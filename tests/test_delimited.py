@@ -55,3 +55,14 @@ def test_record_types_end_at_the_separator(spark, scratch):
     assert (file.header_date, file.detail_lines, file.trailer_count, file.status) == (d(DAY), 3, 3, "OK")
     (drift,) = reading.schema_drift_files(spark, inst.inputs.root).collect()
     assert (drift.expected, drift.common_count, drift.bad_lines, drift.lines) == (3, 4, 2, 3)
+
+
+def test_only_rejected_lines_keep_their_text(spark, scratch):
+    inst = shop(spark, f"{scratch}/in", {DAY: ["1|a|1.00", "2|b|x"]}, {DAY: {}})
+    assert {r.id: r.raw_line for r in inst.checked("sale").collect()} == {1: None, 2: "2|b|x"}
+
+
+def test_long_functions_are_split_unless_the_configuration_says_otherwise(spark, scratch):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    shop(spark, f"{scratch}/in", {DAY: []}, {DAY: {}})
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
