@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators import cutoff as C
 from daybook.operators.ordered import in_buckets, with_successor
+from daybook.operators.replay import last_versions, succession
 from tests.builders import d, ts
 
 
@@ -123,3 +124,11 @@ def test_only_large_groups_are_cut(spark, pairs):
     for k in size:
         seq = sorted(s for key, s in rows if key == k)
         assert [got[k, s] for s in seq] == seq[1:] + [None]
+
+
+def test_last_versions_leave_out_what_later_events_removed_or_replaced(spark):
+    rows = [(1, d("2024-01-01"), ts("2024-01-01 10:00:00"), 0, "I", "old"), (1, d("2024-01-02"), ts("2024-01-01 09:00:00"), 5, "A", "new"),
+            (2, d("2024-01-01"), ts("2024-01-01 10:00:00"), 0, "I", "gone"), (2, d("2024-01-02"), ts("2024-01-02 10:00:00"), 6, "D", None),
+            (3, d("2024-01-01"), ts("2024-01-01 10:00:00"), 0, "I", "kept")]
+    events = spark.createDataFrame(rows, "key int, label_day date, change_ts timestamp_ntz, change_seq bigint, _op string, v string")
+    assert {(r.key, r.v) for r in last_versions(succession(events), ["v"]).collect()} == {(1, "new"), (3, "kept")}
