@@ -65,17 +65,6 @@ class Trie:
         for array, empty in ((self.base, 0), (self.check, -1), (self.value, -1)):
             array.extend([empty] * 256)
 
-    def prefixes(self, text: bytes, start: int) -> Iterator[tuple[int, int]]:
-        """``end, value`` of every word that begins at ``start``."""
-        state, base, check = 0, self.base, self.check
-        for at in range(start, len(text)):
-            child = base[state] + text[at]
-            if check[child] != state:
-                return
-            state = child
-            if self.value[state] >= 0:
-                yield at + 1, self.value[state]
-
 
 class Pieces:
     """Encodes and decodes with ``(piece, log score)`` rows, a piece's id being its place.
@@ -98,19 +87,26 @@ class Pieces:
 
     def best(self, text: str) -> bytes:
         """The best cut of a text, as little-endian unsigned 32-bit ids; ties go to the cut found first."""
-        data = text.encode()
+        data, base, check, value, scores = text.encode(), self.trie.base, self.trie.check, self.trie.value, self.scores
         score, came = [0.0] + [-math.inf] * len(data), [(0, -1)] * (len(data) + 1)
         for start, byte in enumerate(data):
-            if score[start] == -math.inf:
+            if (so_far := score[start]) == -math.inf:
                 continue
-            width = 1 if byte < 0x80 else 2 if byte < 0xE0 else 3 if byte < 0xF0 else 4
-            single = False
-            for end, piece in self.trie.prefixes(data, start):
-                single |= end == start + width
-                if (total := score[start] + self.scores[piece]) > score[end]:
-                    score[end], came[end] = total, (start, piece)
-            if not single and score[start] + self.unknown > score[start + width]:
-                score[start + width], came[start + width] = score[start] + self.unknown, (start, -1)
+            after = start + (1 if byte < 0x80 else 2 if byte < 0xE0 else 3 if byte < 0xF0 else 4)
+            single, state, end = False, 0, start
+            # The trie is walked here, as a call for every piece would take longer than the walk.
+            for byte in data[start:]:
+                child = base[state] + byte
+                if check[child] != state:
+                    break
+                state, end = child, end + 1
+                if (piece := value[state]) >= 0:
+                    if end == after:
+                        single = True
+                    if (total := so_far + scores[piece]) > score[end]:
+                        score[end], came[end] = total, (start, piece)
+            if not single and so_far + self.unknown > score[after]:
+                score[after], came[after] = so_far + self.unknown, (start, -1)
         ids, end = [], len(data)
         while end:
             start, piece = came[end]

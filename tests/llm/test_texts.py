@@ -36,6 +36,12 @@ def test_remembered_words_give_the_tokenizers_ids(file):
         assert np.frombuffer(plain(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_with_signs_are_encoded_once():
+    seen = []
+    words = tokens.Remembered(lambda word: seen.append(word) or b"")
+    assert [words[w] for w in ["end.", "one,", "end.", "one,"]] == [b""] * 4 and seen == ["end.", "one,"]
+
+
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(tokens, "MOST", 2)
     encode = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
