@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import functools
 import re
+import string
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,8 +15,10 @@ SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 WORDS = re.compile(f"[^{SPACE}]+")
 BEFORE_WORD = re.compile(f"(?= [^{SPACE}])")
 LONGEST, MOST = 40, 150_000
-#: Signs after a word that are encoded by themselves.
-MARKS = (",", ".")
+#: Words of letters that lower-casing and normalising treat one by one.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſ]+")
+#: How byte-level models write the bytes that are no visible signs in Latin-1.
+HIDDEN = {b: 289 + i for i, b in enumerate([*range(127, 161), 173])}
 
 
 class Remembered(dict):
@@ -68,12 +72,16 @@ class TextEncoder:
 
     def word(self, word: str) -> bytes:
         """Ids of a word, with the space before it if the tokenizer keeps spaces."""
-        if word[-1:] in MARKS and word.lower()[:-1].isalpha():
-            return self.words[word[:-1]] + self.marks[word[-1]]
-        if word.isascii() and word.isalpha():
+        letters = word.rstrip(string.punctuation)
+        if LATIN.fullmatch(letters):
+            if len(letters) < len(word):  # signs after a word are encoded by themselves
+                return self.words[letters] + self.marks[word[len(letters):]]
             if self.folds_case and not word.islower():
                 return self.words[word.lower()]
-            return np.array([t.id for t in self.model.tokenize(self.before + word)], "<u4").tobytes()
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(HIDDEN)
+            ids = [t.id for t in self.model.tokenize(self.before + word)]
+            return struct.pack(f"<{len(ids)}I", *ids)
         return self.whole(" " + word if self.keeps_space else word)
 
     def __call__(self, text: str) -> bytes:

@@ -42,6 +42,16 @@ def test_words_with_signs_are_encoded_once():
     assert [words[w] for w in ["end.", "one,", "end.", "one,"]] == [b""] * 4 and seen == ["end.", "one,"]
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_latin_words_go_to_the_model_alone(file, monkeypatch):
+    encode = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    words = ["Élève", "straße", "ŠKODA", "naïve", "Ñandú", "Ÿ"]
+    expected = [encode.whole((" " if encode.keeps_space else "") + w + "!?") for w in words]
+    encode.marks["!?"] = encode.whole("!?")
+    monkeypatch.setattr(encode, "whole", None)
+    assert [encode.word(w + "!?") for w in words] == expected
+
+
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(tokens, "MOST", 2)
     encode = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
